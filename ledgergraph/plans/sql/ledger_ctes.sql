@@ -51,6 +51,51 @@ WITH RECURSIVE dblocks AS (
   SELECT l.dst, r.label FROM reach r JOIN links l ON l.src = r.id WHERE r.label < l.dst
 ), clusters AS (
   SELECT id, min(label) AS component FROM reach WHERE id IN (SELECT id FROM vertices) GROUP BY id
+), strict_anchors AS (
+  SELECT txid, min(address) FILTER (WHERE status = 'resolved') AS anchor FROM resolved GROUP BY txid
+  HAVING count(*) FILTER (WHERE status IN ('missing', 'no_address')) = 0
+), strict_edges AS (
+  SELECT DISTINCT r.address AS src, a.anchor AS dst
+  FROM resolved r JOIN strict_anchors a USING (txid)
+  WHERE r.status = 'resolved' AND r.address <> a.anchor
+), strict_links AS (
+  SELECT src, dst FROM strict_edges UNION SELECT dst, src FROM strict_edges
+), strict_reach(id, label) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT l.dst, r.label FROM strict_reach r JOIN strict_links l ON l.src = r.id WHERE r.label < l.dst
+), strict_clusters AS (
+  SELECT id, min(label) AS component FROM strict_reach WHERE id IN (SELECT id FROM vertices) GROUP BY id
+), requests AS (
+  SELECT DISTINCT ON (request_id) * FROM lookup_requests
+), cleaned_requests AS (
+  SELECT *, CASE
+      WHEN cleaned IS NULL OR cleaned = '' THEN 'empty'
+      WHEN regexp_full_match(cleaned, '[0-9a-fA-F]{64}') THEN 'txid'
+      WHEN regexp_full_match(cleaned, '[13][1-9A-HJ-NP-Za-km-z]{25,34}')
+        OR regexp_full_match(cleaned, 'bc1[02-9ac-hj-np-z]{11,71}') THEN 'address'
+      ELSE 'invalid' END AS kind
+  FROM (SELECT *, regexp_replace(input_addr,
+      -- Unicode White_Space, then the zero-width characters U+200B to U+200D and U+FEFF
+      '^[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{200B}-\x{200D}\x{FEFF}]+|[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{200B}-\x{200D}\x{FEFF}]+$',
+      '', 'g') AS cleaned FROM requests)
 ), cluster_sizes AS (
   SELECT component, count(*) AS n_addresses FROM clusters GROUP BY component
+), histogram AS (
+  SELECT n_addresses AS clst_size, count(*) AS clst_num FROM cluster_sizes GROUP BY n_addresses
+), flat AS (
+  SELECT txid, height, "time", n_tx,
+    coalesce(array_to_string(list_transform(vin, lambda x: x.coinbase), ','), '') AS vin_coinbase,
+    coalesce(array_to_string(list_transform(vin, lambda x: x.txid), ','), '') AS vin_txid,
+    coalesce(array_to_string(list_transform(vin, lambda x: CAST(x.vout AS VARCHAR)), ','), '') AS vin_vout,
+    coalesce(array_to_string(list_transform(vout, lambda o:
+      CASE WHEN o."value" IS NOT NULL THEN printf('%d.%08d',
+        CAST(round(CAST(o."value" AS DECIMAL(38, 12)) * 100000000) AS BIGINT) // 100000000,
+        CAST(round(CAST(o."value" AS DECIMAL(38, 12)) * 100000000) AS BIGINT) % 100000000) END), ','), '') AS vout_value,
+    coalesce(array_to_string(list_transform(vout, lambda o: CAST(o.n AS VARCHAR)), ','), '') AS vout_n,
+    '[' || coalesce(array_to_string(list_filter(list_transform(vout, lambda o:
+        CASE WHEN len(list_filter(o.scriptPubKey.addresses, lambda a: a IS NOT NULL)) > 0
+             THEN array_to_string(list_filter(o.scriptPubKey.addresses, lambda a: a IS NOT NULL), ' | ') END),
+      lambda l: l IS NOT NULL), ', '), '') || ']' AS vout_addresses
+  FROM transactions
 )
