@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgergraph.functions import LABEL_SEPARATOR
 
-RESOLVED = F.col("status") == "resolved"
-UNRESOLVED_POINTER = F.col("status").isin("missing", "no_address")
+def _resolved():
+    return F.col("status") == "resolved"
+
+
+def _unresolved_pointer():
+    return F.col("status").isin("missing", "no_address")
 
 
 def transaction_anchors(resolved_inputs: DataFrame, require_all_resolved: bool = False) -> DataFrame:
@@ -19,8 +23,8 @@ def transaction_anchors(resolved_inputs: DataFrame, require_all_resolved: bool =
     nowhere or to an output without address gets no anchor, so it links
     nothing.  Partial aggregation per ``txid`` keeps large transactions cheap."""
     agg = resolved_inputs.groupBy("txid").agg(
-        F.min(F.when(RESOLVED, F.col("address"))).alias("anchor"),
-        F.max(UNRESOLVED_POINTER.cast("int")).alias("__broken"),
+        F.min(F.when(_resolved(), F.col("address"))).alias("anchor"),
+        F.max(_unresolved_pointer().cast("int")).alias("__broken"),
     )
     agg = agg.where(F.col("anchor").isNotNull())
     if require_all_resolved:
@@ -38,7 +42,7 @@ def attach_anchor(resolved_inputs: DataFrame, anchors: DataFrame) -> DataFrame:
 def address_vertices(resolved_inputs: DataFrame) -> DataFrame:
     """Distinct addresses that were spent from: the vertices of the graph."""
     return (
-        resolved_inputs.where(RESOLVED & F.col("address").isNotNull())
+        resolved_inputs.where(_resolved() & F.col("address").isNotNull())
         .select(F.col("address").alias("id"))
         .distinct()
     )
@@ -58,7 +62,7 @@ def cospend_edges(
     anchors = transaction_anchors(resolved_inputs, require_all_resolved)
     if excluded_txids is not None:
         anchors = anchors.join(excluded_txids.select("txid").distinct(), "txid", "left_anti")
-    spent = resolved_inputs.where(RESOLVED).select("txid", F.col("address").alias("src"))
+    spent = resolved_inputs.where(_resolved()).select("txid", F.col("address").alias("src"))
     return (
         spent.join(anchors, "txid")
         .select("src", F.col("anchor").alias("dst"))
@@ -153,7 +157,7 @@ def multisig_outputs(outputs: DataFrame, resolved_inputs: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("n_outputs")
     )
     spent = (
-        resolved_inputs.where(RESOLVED & is_multi)
+        resolved_inputs.where(_resolved() & is_multi)
         .groupBy(F.col("address").alias("label"))
         .agg(F.count(F.lit(1)).alias("n_spent"))
     )
@@ -166,7 +170,7 @@ def multisig_outputs(outputs: DataFrame, resolved_inputs: DataFrame) -> DataFram
 
 def approx_vertex_count(resolved_inputs: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of the number of spent-from addresses."""
-    return resolved_inputs.where(RESOLVED & F.col("address").isNotNull()).agg(
+    return resolved_inputs.where(_resolved() & F.col("address").isNotNull()).agg(
         F.approx_count_distinct("address", rsd).cast("double").alias("approx_vertices")
     )
 
