@@ -1,7 +1,7 @@
 """DuckDB SQL that states what the jobs return, over the stored tables
 registered as views under their names.  Each ``<name>.sql`` file holds the
-final query of one job; most build on the shared definitions in
-``ledger_ctes.sql``.  The tests compare every job with its statement."""
+final query of one job; unless its first line reads ``-- standalone`` it
+builds on the shared definitions in ``ledger_ctes.sql``.  The tests compare every job with its statement."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ _SHARED = "ledger_ctes.sql"
 def statement(name: str) -> str:
     """The complete SQL statement for the job ``name``."""
     body = (_HERE / f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith(("WITH", "SELECT")) and "-- standalone" in body:
+    if body.startswith("-- standalone"):
         return body
     return (_HERE / _SHARED).read_text() + "\n" + body
 

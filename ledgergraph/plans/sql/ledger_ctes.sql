@@ -66,6 +66,23 @@ WITH RECURSIVE dblocks AS (
   SELECT l.dst, r.label FROM strict_reach r JOIN strict_links l ON l.src = r.id WHERE r.label < l.dst
 ), strict_clusters AS (
   SELECT id, min(label) AS component FROM strict_reach WHERE id IN (SELECT id FROM vertices) GROUP BY id
+), coinjoins AS (
+  SELECT txid_key FROM (
+    SELECT lower(trim(txid)) AS txid_key, max(is_coinjoin) AS verdict, reviewed_at,
+           max(reviewed_at) OVER (PARTITION BY lower(trim(txid))) AS latest
+    FROM tx_reviews GROUP BY lower(trim(txid)), reviewed_at)
+  WHERE reviewed_at = latest AND verdict = 1
+), free_edges AS (
+  SELECT DISTINCT r.address AS src, a.anchor AS dst
+  FROM resolved r JOIN anchors a USING (txid)
+  WHERE r.status = 'resolved' AND r.address <> a.anchor
+    AND lower(r.txid) NOT IN (SELECT txid_key FROM coinjoins)
+), free_links AS (
+  SELECT src, dst FROM free_edges UNION SELECT dst, src FROM free_edges
+), free_reach(id, label) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT l.dst, r.label FROM free_reach r JOIN free_links l ON l.src = r.id WHERE r.label < l.dst
 ), requests AS (
   SELECT DISTINCT ON (request_id) * FROM lookup_requests
 ), cleaned_requests AS (
