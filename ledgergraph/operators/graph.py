@@ -151,32 +151,26 @@ def star_forest(
 
     if done:
         step, kind, path = done[-1]
-        last_large_changed = None
-        if kind == "small":
-            prev = [p for s, k, p in done if s == step and k == "large"]
-            last_large_changed = (
-                bool(spark.read.parquet(prev[0]).where("changed").limit(1).count())
-                if prev
-                else True
-            )
     else:
         step, kind, path = 0, "small", f"{work_dir}/step-00000-small"
         canonical_edges(edges, src, dst).withColumn("changed", F.lit(True)).write.mode(
             "overwrite"
         ).parquet(path)
         written_here.append(path)
-        last_large_changed = True
 
+    # Neither step ever emits more edges than it reads, so the first count
+    # bounds every later step and fixes the hot-vertex threshold.
+    n_edges = spark.read.parquet(path).count()
+    hot = _hot_threshold(n_edges, hot_degree)
     current = path
-    while True:
+    while n_edges > 0:
         e = spark.read.parquet(current).select("u", "v")
-        n_edges = e.count()
-        hot = _hot_threshold(n_edges, hot_degree)
         if kind == "small":
-            if n_edges == 0:
-                break
-            if step > 0 and not last_large_changed and not _changed(spark, current):
-                break
+            # Converged when neither step of the last round moved an edge; the
+            # large-star result is only inspected once the small-star one is quiet.
+            if step > 0 and not _changed(spark, current):
+                if not _changed(spark, f"{work_dir}/step-{step:05d}-large"):
+                    break
             step += 1
             if step > max_rounds:
                 raise ConvergenceError(
@@ -184,7 +178,6 @@ def star_forest(
                 )
             kind, out = "large", f"{work_dir}/step-{step:05d}-large"
             _large_star(e, hot).write.mode("overwrite").parquet(out)
-            last_large_changed = _changed(spark, out)
         else:
             kind, out = "small", f"{work_dir}/step-{step:05d}-small"
             _small_star(e, hot).write.mode("overwrite").parquet(out)
