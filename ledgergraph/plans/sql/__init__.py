@@ -19,6 +19,6 @@ def statement(name: str) -> str:
     return (_HERE / _SHARED).read_text() + "\n" + body
 
 
-def oracle_statements() -> dict[str, str]:
+def job_statements() -> dict[str, str]:
     """Every job that has a statement, keyed by job name."""
     return {p.stem: statement(p.stem) for p in sorted(_HERE.glob("*.sql")) if p.name != _SHARED}
