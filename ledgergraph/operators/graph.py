@@ -25,8 +25,10 @@ executors, and lets a stopped run resume from its last complete step.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +69,7 @@ def _vertex_stats(e: DataFrame) -> DataFrame:
         F.lit(0).alias("n_large"),
     )
     as_lower = e.select(
-        F.col("v").alias("x"), F.lit(None).cast("string").alias("small_nbr"),
+        F.col("v").alias("x"), F.lit(None).cast(e.schema["v"].dataType).alias("small_nbr"),
         F.lit(0).alias("n_small"), F.lit(1).alias("n_large"),
     )
     return (
@@ -119,6 +121,16 @@ def _hot_threshold(n_edges: int, hot_degree: int | None) -> int:
     return max(MIN_HOT_DEGREE, math.ceil(2 * n_edges / MAX_HOT_VERTICES))
 
 
+def _edge_fingerprint(e: DataFrame) -> str:
+    """Names an edge set by its size and two order-free sums over its rows."""
+    row = e.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")).alias("a"),
+        F.sum(F.xxhash64("v", "u").cast("decimal(20,0)")).alias("b"),
+    ).first()
+    return hashlib.sha256(f"{row['n']}:{row['a']}:{row['b']}".encode()).hexdigest()[:32]
+
+
 def _complete_steps(spark, work_dir: str) -> list[tuple[int, str, str]]:
     steps = []
     for name in list_dir(spark, work_dir):
@@ -140,23 +152,22 @@ def star_forest(
     """Edges ``(u, v)`` linking every non-minimal vertex ``u`` to the smallest
     vertex ``v`` of its component.
 
-    ``work_dir`` holds one Parquet table per step; when it already holds
-    complete steps of an earlier, stopped run over the same edges, the run
-    resumes after the last of them.  Raises :class:`ConvergenceError` after
-    ``max_rounds`` rounds rather than return partial components."""
+    ``work_dir`` holds one Parquet table per step, below a folder named by a
+    fingerprint of the edge set.  A stopped run over the same edges resumes
+    after its last complete step; other edges start afresh in their own
+    folder.  Raises :class:`ConvergenceError` after ``max_rounds`` rounds
+    rather than return partial components."""
     spark = edges.sparkSession
+    resumable = work_dir is not None
     work_dir = work_dir or new_work_dir(spark, "components")
-    done = _complete_steps(spark, work_dir)
-    written_here: list[str] = []
-
-    if done:
-        step, kind, path = done[-1]
-    else:
-        step, kind, path = 0, "small", f"{work_dir}/step-00000-small"
-        canonical_edges(edges, src, dst).withColumn("changed", F.lit(True)).write.mode(
-            "overwrite"
-        ).parquet(path)
-        written_here.append(path)
+    start = f"{work_dir}/edges-{uuid.uuid4().hex}"
+    canonical_edges(edges, src, dst).withColumn("changed", F.lit(True)).write.parquet(start)
+    written_here = [start]
+    step, kind, path = 0, "small", start
+    if resumable:
+        work_dir = f"{work_dir}/steps-{_edge_fingerprint(spark.read.parquet(start))}"
+        if done := _complete_steps(spark, work_dir):
+            step, kind, path = done[-1]
 
     # Neither step ever emits more edges than it reads, so the first count
     # bounds every later step and fixes the hot-vertex threshold.
@@ -210,8 +221,8 @@ def connected_components(
 
     Edge direction, repeats and self-links do not matter; edge ends missing
     from ``vertices`` still connect through the edge but get no row.  A
-    vertex without edges is its own component.  Ids compare as strings in
-    code-point order."""
+    vertex without edges is its own component.  Ids keep their type: text
+    compares in code-point order, numbers by value."""
     forest = star_forest(
         edges, work_dir=work_dir, max_rounds=max_rounds, hot_degree=hot_degree, src=src, dst=dst
     )

@@ -92,3 +92,18 @@ def test_resumes_from_work_dir(spark, scratch_dir):
     first = sorted(map(tuple, star_forest(edf, work_dir=work).collect()))
     again = sorted(map(tuple, star_forest(edf, work_dir=work).collect()))
     assert first == again == [("n2", "n1"), ("n3", "n1"), ("n4", "n1"), ("n5", "n1")]
+
+
+def test_changed_edges_in_a_reused_work_dir_start_afresh(spark, scratch_dir):
+    def forest(edges):
+        edf = spark.createDataFrame(edges, "src string, dst string")
+        return sorted(map(tuple, star_forest(edf, work_dir=f"{scratch_dir}/cc").collect()))
+
+    assert forest([("b", "a")]) == [("b", "a")]
+    assert forest([("b", "a"), ("c", "b")]) == [("b", "a"), ("c", "a")]
+
+
+def test_numeric_ids_compare_by_value(spark):
+    vdf = spark.createDataFrame([(9,), (10,), (100,)], "id bigint")
+    edf = spark.createDataFrame([(10, 9), (100, 10)], "src bigint, dst bigint")
+    assert {r["component"] for r in connected_components(vdf, edf).collect()} == {9}
