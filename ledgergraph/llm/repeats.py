@@ -38,7 +38,7 @@ from ledgergraph.llm.words import Words, by_size, hash_words
 MIN_WORDS = 50
 ANCHOR_WORDS = 16
 #: Suffixes compared at once.
-_CHUNK = 200_000
+_CHUNK = 40_000
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
