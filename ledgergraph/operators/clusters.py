@@ -76,15 +76,21 @@ def lookup_cluster(clusters: DataFrame, queries: DataFrame, query_col: str = "qu
 
     Queries are data compared byte for byte, never SQL text, so injection
     strings simply match nothing.  A query matching no id gives no rows."""
+    return queried_components(clusters, queries, query_col).join(clusters, "component").select(
+        "query_address", "id", "component"
+    )
+
+
+def queried_components(clusters: DataFrame, queries: DataFrame, query_col: str = "query_address") -> DataFrame:
+    """The component of each queried address that has one (``query_address``, ``component``)."""
     q = queries.select(F.col(query_col).alias("query_address")).where(
         F.col("query_address").isNotNull()
     ).distinct()
-    seed = (
+    return (
         q.join(clusters, q["query_address"] == clusters["id"])
         .groupBy("query_address")
         .agg(F.min("component").alias("component"))
     )
-    return seed.join(clusters, "component").select("query_address", "id", "component")
 
 
 def number_members(lookup: DataFrame) -> DataFrame:

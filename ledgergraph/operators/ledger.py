@@ -36,6 +36,28 @@ def distinct_blocks(blocks: DataFrame) -> DataFrame:
     return single.unionByName(repeated)
 
 
+def distinct_transactions(projected: DataFrame) -> DataFrame:
+    """Projected transactions with blocks equal in hash and height kept once.
+
+    Every copy of a block has one first transaction, so these alone show
+    which blocks repeat; only the repeated ones are shuffled."""
+    key = ["block_hash", "height"]
+    copies = projected.where("tx_index = 0").groupBy(*key).count().where("count > 1").drop("count")
+    copies = broadcast_if_small(copies, DUPLICATE_KEYS_BROADCAST_ROWS)
+    repeated = projected.join(copies, key, "left_semi").dropDuplicates([*key, "tx_index"])
+    return projected.join(copies, key, "left_anti").unionByName(repeated)
+
+
+def select_block_range(
+    blocks: DataFrame, start: int = 0, end: int | None = None, delay: int = 0
+) -> DataFrame:
+    """Blocks from height ``start`` to ``end`` (the chain tip by default) less
+    ``delay``: the newest blocks may still be replaced by others."""
+    if end is None:
+        end = blocks.agg(F.max("height")).first()[0] or 0
+    return blocks.where(F.col("height").between(start, end - delay))
+
+
 def explode_transactions(blocks: DataFrame) -> DataFrame:
     """One row per transaction with the block fields repeated and ``tx_index``,
     its zero-based position in the block; null or empty ``tx`` gives no rows."""

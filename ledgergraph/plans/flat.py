@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from ledgergraph.plans.ingest import block_transactions, landed_transactions
 from ledgergraph.session import new_work_dir
 from ledgergraph.sources.store import FlatStore, StoredTxidConflict
 
+log = logging.getLogger(__name__)
+
 
 def _parquet_store(spark: SparkSession) -> FlatStore:
     return FlatStore(kind="parquet", path=f"{new_work_dir(spark, 'flat-store')}/transactions")
@@ -43,8 +47,8 @@ def write_transactions(spark: SparkSession, folder: str, store: FlatStore | None
     store.append(rows)
     try:
         store.append(rows)
-    except StoredTxidConflict:
-        pass
+    except StoredTxidConflict as refused:
+        log.warning("append refused: %s", refused)
     return store.read(spark)
 
 

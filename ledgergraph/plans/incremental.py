@@ -4,13 +4,18 @@
 only components touched by new links are relabelled.  New links are mapped
 onto the current component labels, components are computed over that small
 label graph, and the (usually small) relabelling is joined onto the stored
-clusters.  Applied landings are recorded, so a rerun applies nothing twice,
-and each new clusters version becomes current in one step by rewriting a
-small pointer file.
+clusters.
+
+Everything an update stores (transactions, anchors, missing inputs, applied
+landings and clusters) goes to folders of its own version, which count only
+once a small pointer file names that version.  An update that stops midway
+leaves the state as it was, and the next one starts afresh.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,40 +27,47 @@ from ledgergraph.operators.ledger import (
     explode_inputs,
     explode_outputs,
     resolve_inputs,
-    transactions_from_blocks,
 )
 from ledgergraph.plans.clustering import cluster_transactions, materialize
 from ledgergraph.plans.ingest import (
     block_transactions,
+    landed_transactions,
+    narrow_transactions,
     read_transactions_table,
     write_transactions_table,
 )
+from ledgergraph.schema import TRANSACTION_COLUMNS
 from ledgergraph.session import new_work_dir, path_exists, read_marker, write_marker
-from ledgergraph.sources.landing import classify_landings, parse_landings
+from ledgergraph.sources.landing import parse_landings
 from ledgergraph.sources.tables import read_known_duplicates, read_table
 
 _LANDING_KEY = ["path", "landed_at"]
 
 
 class ClusterState:
-    """Folder layout of a maintained clustering."""
+    """Folder layout of a maintained clustering: ``<table>/version=<n>``."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.transactions = f"{self.root}/transactions"
-        self.missing = f"{self.root}/missing_inputs"
-        self.anchors = f"{self.root}/anchors"
-        self.applied = f"{self.root}/applied_landings"
         self.pointer = f"{self.root}/CURRENT"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/clusters/v={version:06d}"
+    def path(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/version={version}"
 
     def current_version(self, spark: SparkSession) -> int:
         return int(read_marker(spark, self.pointer))
 
+    def all_versions(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table that grows: the rows of every version up to the current one."""
+        stored = spark.read.parquet(f"{self.root}/{table}")
+        return stored.where(F.col("version") <= self.current_version(spark)).drop("version")
+
+    def current(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table that each version replaces."""
+        return spark.read.parquet(self.path(table, self.current_version(spark)))
+
     def clusters(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.version_path(self.current_version(spark)))
+        return self.current(spark, "clusters")
 
 
 def init_cluster_state(transactions: DataFrame, root: str) -> DataFrame:
@@ -63,14 +75,14 @@ def init_cluster_state(transactions: DataFrame, root: str) -> DataFrame:
     the transactions, unresolved inputs, anchors and version 0 of the clusters."""
     spark = transactions.sparkSession
     state = ClusterState(root)
-    write_transactions_table(transactions, state.transactions)
-    tx = read_transactions_table(spark, state.transactions)
-    work = f"{state.root}/runs/initial"
-    clusters = cluster_transactions(tx, work_dir=work, clusters_path=state.version_path(0))
+    write_transactions_table(transactions, state.path("transactions", 0))
+    tx = read_transactions_table(spark, state.path("transactions", 0))
+    work = f"{state.root}/runs/{uuid.uuid4().hex}"
+    clusters = cluster_transactions(tx, work_dir=work, clusters_path=state.path("clusters", 0))
     resolved = spark.read.parquet(f"{work}/resolved_inputs")
-    resolved.where(F.col("status") == "missing").write.mode("overwrite").parquet(state.missing)
-    C.transaction_anchors(resolved).write.mode("overwrite").parquet(state.anchors)
-    spark.createDataFrame([], "path string, landed_at timestamp").write.mode("overwrite").parquet(state.applied)
+    materialize(resolved.where(F.col("status") == "missing"), state.path("missing", 0))
+    materialize(C.transaction_anchors(resolved), state.path("anchors", 0))
+    materialize(spark.createDataFrame([], "path string, landed_at timestamp"), state.path("applied", 0))
     write_marker(spark, state.pointer, "0")
     return clusters
 
@@ -87,16 +99,15 @@ def update_clusters(spark: SparkSession, root: str, block_files: DataFrame, know
     The result equals clustering the old and the new blocks together from
     scratch; clusters untouched by the new blocks keep their rows."""
     state = ClusterState(root)
-    version = state.current_version(spark)
+    version = state.current_version(spark) + 1
     old_clusters = state.clusters(spark)
-    applied = spark.read.parquet(state.applied)
-    landings = block_files.join(applied, _LANDING_KEY, "left_anti")
-    old_tx = read_transactions_table(spark, state.transactions)
+    landings = block_files.join(state.all_versions(spark, "applied"), _LANDING_KEY, "left_anti")
+    old_tx = state.all_versions(spark, "transactions").select(*TRANSACTION_COLUMNS)
 
-    new_tx = transactions_from_blocks(parse_landings(landings), known_duplicates)
+    new_tx = narrow_transactions(parse_landings(landings), known_duplicates)
     seen = old_tx.select("block_hash", "height").distinct()
     new_tx = new_tx.join(seen, ["block_hash", "height"], "left_anti")
-    work = f"{state.root}/runs/v={version + 1:06d}"
+    work = f"{state.root}/runs/{uuid.uuid4().hex}"
     new_tx = materialize(new_tx, f"{work}/new_transactions")
     assert_unique_txids(old_tx.select("txid").unionByName(new_tx.select("txid")))
 
@@ -104,15 +115,15 @@ def update_clusters(spark: SparkSession, root: str, block_files: DataFrame, know
     all_outputs = explode_outputs(old_tx).unionByName(new_outputs)
     resolved_new = resolve_inputs(explode_inputs(new_tx), all_outputs)
     # Inputs that pointed nowhere may now find their output among the new blocks.
-    old_missing = spark.read.parquet(state.missing)
+    old_missing = state.current(spark, "missing")
     retried = resolve_inputs(old_missing.select(*explode_inputs(new_tx).columns), new_outputs)
     resolved_new = materialize(resolved_new.unionByName(retried), f"{work}/resolved_inputs")
 
     # Links: every transaction with new resolved inputs joins them to its old
     # anchor (which already holds its old inputs' component) and to each other.
-    old_anchors = spark.read.parquet(state.anchors)
     touched = resolved_new.select("txid").distinct()
-    anchor_rows = old_anchors.join(touched, "txid").select(
+    old_anchors = state.all_versions(spark, "anchors").join(touched, "txid")
+    anchor_rows = old_anchors.select(
         "txid", F.lit(-1).cast("bigint").alias("input_index"), F.col("anchor").alias("address"),
         F.lit("resolved").alias("status"),
     )
@@ -133,31 +144,30 @@ def update_clusters(spark: SparkSession, root: str, block_files: DataFrame, know
         F.coalesce("__l", "id").alias("id")
     )
     v = v.unionByName(e.select(F.col("src").alias("id"))).unionByName(e.select(F.col("dst").alias("id"))).distinct()
-    label_components = connected_components(v, e, work_dir=f"{work}/components")
+    label_components = connected_components(v, e)
     moved = label_components.where(F.col("id") != F.col("component"))
 
     relabelled = _relabel(old_clusters, moved)
     fresh = new_vertices.join(old_clusters.select("id"), "id", "left_anti").join(
         label_components, "id", "left"
     ).select("id", F.coalesce("component", "id").alias("component"))
-    out = state.version_path(version + 1)
-    relabelled.unionByName(fresh).write.mode("overwrite").parquet(out)
-
-    # Keep what the next update needs, then switch the current version in one step.
-    write_transactions_table(new_tx, state.transactions, mode="append")
-    new_anchor = C.transaction_anchors(resolved_new).unionByName(old_anchors.join(touched, "txid"))
-    anchors = new_anchor.groupBy("txid").agg(F.min("anchor").alias("anchor"))
-    merged_anchors = old_anchors.join(anchors, "txid", "left_anti").unionByName(anchors)
-    materialize(merged_anchors, f"{work}/anchors").write.mode("overwrite").parquet(state.anchors)
-    still_missing = old_missing.join(
-        retried.where(F.col("status") != "missing").select("txid", "input_index"),
-        ["txid", "input_index"], "left_anti",
-    ).unionByName(resolved_new.where(F.col("status") == "missing").join(
-        old_missing.select("txid", "input_index"), ["txid", "input_index"], "left_anti"))
-    materialize(still_missing, f"{work}/missing").write.mode("overwrite").parquet(state.missing)
-    landings.select(*_LANDING_KEY).write.mode("append").parquet(state.applied)
-    write_marker(spark, state.pointer, str(version + 1))
-    return spark.read.parquet(out)
+    materialize(relabelled.unionByName(fresh), state.path("clusters", version))
+
+    # Keep what the next update needs, then switch to this version in one step.
+    write_transactions_table(new_tx, state.path("transactions", version))
+    anchors = C.transaction_anchors(resolved_new).unionByName(old_anchors)
+    materialize(anchors.groupBy("txid").agg(F.min("anchor").alias("anchor")), state.path("anchors", version))
+    found = retried.where(F.col("status") != "missing").select("txid", "input_index")
+    new_missing = resolved_new.where(F.col("status") == "missing").join(
+        old_missing.select("txid", "input_index"), ["txid", "input_index"], "left_anti"
+    )
+    materialize(
+        old_missing.join(found, ["txid", "input_index"], "left_anti").unionByName(new_missing),
+        state.path("missing", version),
+    )
+    materialize(landings.select(*_LANDING_KEY), state.path("applied", version))
+    write_marker(spark, state.pointer, str(version))
+    return state.clusters(spark)
 
 
 def update_clusters_incremental(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
@@ -184,7 +194,9 @@ def merge_into(target_path: str, batch: DataFrame, height_bucket: int = 10_000)
     after staging the merged partitions; repeating a merge is a no-op."""
     spark = batch.sparkSession
     bucket = F.floor(F.col("height") / height_bucket).cast("bigint")
-    batch = batch.dropDuplicates(MERGE_KEY).withColumn("height_bucket", bucket)
+    batch = materialize(
+        batch.dropDuplicates(MERGE_KEY).withColumn("height_bucket", bucket), new_work_dir(spark, "merge-batch")
+    )
     target = spark.read.parquet(target_path)
     touched = broadcast_if_small(batch.select("height_bucket").distinct())
     affected = target.join(touched, "height_bucket", "left_semi")
@@ -209,10 +221,7 @@ def merge_transactions(spark: SparkSession, folder: str, target_path: str | None
     stored = block_transactions(spark, folder)
     write_transactions_table(stored, target_path)
     top = read_transactions_table(spark, target_path).agg(F.max("height")).first()[0]
-    reingest = block_transactions(spark, folder).where(F.col("height") == top)
-    landed = transactions_from_blocks(
-        parse_landings(read_table(spark, folder, "block_files")), read_known_duplicates(spark, folder)
-    )
-    result = merge_into(target_path, landed.unionByName(reingest))
+    reingest = stored.where(F.col("height") == top)
+    result = merge_into(target_path, landed_transactions(spark, folder).unionByName(reingest))
     assert_unique_txids(result)
     return result

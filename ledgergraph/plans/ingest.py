@@ -8,31 +8,40 @@ from pyspark.sql import functions as F
 
 from ledgergraph.operators.ledger import (
     assert_unique_txids,
-    distinct_blocks,
+    disambiguate_txids,
+    distinct_transactions,
     duplicate_values,
     explode_transactions,
+    non_empty_blocks,
     project_transactions,
-    transactions_from_blocks,
-    disambiguate_txids,
 )
 from ledgergraph.schema import TRANSACTION_COLUMNS
-from ledgergraph.session import new_work_dir
-from ledgergraph.sources.landing import parse_landings, quarantine
+from ledgergraph.session import new_work_dir, path_exists
+from ledgergraph.sources.landing import parse_landings, quarantine, read_block_files
 from ledgergraph.sources.tables import read_blocks, read_known_duplicates, read_table
 
 #: Heights per partition folder of the stored transactions table.
 HEIGHT_BUCKET = 10_000
 
 
+def narrow_transactions(blocks: DataFrame, known_duplicates: DataFrame) -> DataFrame:
+    """Transactions of ``blocks``, whose wide documents are read (or parsed) once:
+    the few fields needed go to a work folder, and all later steps read that."""
+    path = f"{new_work_dir(blocks.sparkSession, 'projected')}/transactions"
+    project_transactions(explode_transactions(non_empty_blocks(blocks))).write.parquet(path)
+    projected = distinct_transactions(blocks.sparkSession.read.parquet(path))
+    return disambiguate_txids(projected, known_duplicates).select(*TRANSACTION_COLUMNS)
+
+
 def block_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions of the stored block documents (not written)."""
-    return transactions_from_blocks(read_blocks(spark, folder), read_known_duplicates(spark, folder))
+    """Transactions of the stored block documents."""
+    return narrow_transactions(read_blocks(spark, folder), read_known_duplicates(spark, folder))
 
 
 def landed_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions of the valid landed block files (not written)."""
+    """Transactions of the valid landed block files."""
     blocks = parse_landings(read_table(spark, folder, "block_files"))
-    return transactions_from_blocks(blocks, read_known_duplicates(spark, folder))
+    return narrow_transactions(blocks, read_known_duplicates(spark, folder))
 
 
 def write_transactions_table(
@@ -60,29 +69,55 @@ def ingest_blocks(spark: SparkSession, folder: str, output: str | None = None) -
     """Load block documents into the typed transactions table: one row per
     transaction of each distinct non-empty block, listed duplicate txids
     suffixed with their height, money in exact satoshis.  Writes the table
-    partitioned by height range and stops with an error if a txid repeats."""
+    partitioned by height range.  A repeated txid stops the job before it
+    touches the table."""
     output = output or new_work_dir(spark, "transactions")
-    write_transactions_table(block_transactions(spark, folder), output)
-    stored = read_transactions_table(spark, output)
-    assert_unique_txids(stored)
-    return stored
-
-
-def ingest_block_files(
-    spark: SparkSession, folder: str, output: str | None = None, quarantine_path: str | None = None
-) -> DataFrame:
+    tx = block_transactions(spark, folder)
+    assert_unique_txids(tx)
+    write_transactions_table(tx, output)
+    return read_transactions_table(spark, output)
+
+
+def append_landings(files: DataFrame, known_duplicates: DataFrame, output: str) -> DataFrame:
+    """Add the valid documents among ``files`` to the transactions table in
+    ``output`` and set the others aside with their reason.
+
+    Blocks and rejects that are already stored are left out, so a rerun adds
+    nothing.  A txid that would repeat stops the job before it writes."""
+    spark, table, aside = files.sparkSession, f"{output}/transactions", f"{output}/_quarantine"
+    tx = checked = narrow_transactions(parse_landings(files), known_duplicates)
+    rejected = quarantine(files)
+    if path_exists(spark, f"{table}/_SUCCESS"):
+        stored = read_transactions_table(spark, table)
+        tx = tx.join(stored.select("block_hash", "height").distinct(), ["block_hash", "height"], "left_anti")
+        checked = stored.select("txid").unionByName(tx.select("txid"))
+    assert_unique_txids(checked)
+    if path_exists(spark, f"{aside}/_SUCCESS"):
+        known = spark.read.parquet(aside).select("path", "landed_at")
+        rejected = rejected.join(known, ["path", "landed_at"], "left_anti")
+    rejected.write.mode("append").parquet(aside)
+    write_transactions_table(tx.select(*TRANSACTION_COLUMNS), table, mode="append")
+    return read_transactions_table(spark, table)
+
+
+def ingest_block_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Parse the landed block files into transactions rows.  Rejected
     landings are set aside with their reason next to the ingested data;
     repeated landings of one document count once, however late."""
     output = output or new_work_dir(spark, "landed-transactions")
-    quarantine_path = quarantine_path or f"{output}/_quarantine"
-    files = read_table(spark, folder, "block_files")
-    quarantine(files).write.mode("append").parquet(quarantine_path)
-    tx = transactions_from_blocks(parse_landings(files), read_known_duplicates(spark, folder))
-    write_transactions_table(tx, f"{output}/transactions", mode="append")
-    stored = read_transactions_table(spark, f"{output}/transactions")
-    assert_unique_txids(stored)
-    return stored
+    return append_landings(
+        read_table(spark, folder, "block_files"), read_known_duplicates(spark, folder), output
+    )
+
+
+def ingest_block_archive(
+    spark: SparkSession, archive: str, known_duplicates: DataFrame, output: str | None = None
+) -> DataFrame:
+    """Load a folder of raw block files, one JSON document each as the node
+    delivers them, into the transactions table.  Files that are anything else
+    are set aside with their path and reason."""
+    output = output or new_work_dir(spark, "archive-transactions")
+    return append_landings(read_block_files(spark, archive), known_duplicates, output)
 
 
 def project_block_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,10 +127,7 @@ def project_block_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def disambiguated_block_txids(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and disambiguated txid of every transaction of the distinct blocks."""
-    projected = project_transactions(explode_transactions(distinct_blocks(read_blocks(spark, folder))))
-    return disambiguate_txids(projected, read_known_duplicates(spark, folder)).select(
-        "raw_txid", "height", "tx_index", "txid"
-    )
+    return block_transactions(spark, folder).select("raw_txid", "height", "tx_index", "txid")
 
 
 def duplicate_txids(spark: SparkSession, folder: str, key: str = "raw_txid") -> DataFrame:

@@ -96,7 +96,6 @@ def infer_block_schema_of(spark: SparkSession, json_path: str) -> DataFrame:
     inferred = (
         spark.read.option("multiLine", True)
         .option("samplingRatio", 1.0)
-        .option("dropFieldIfAllNull", True)
         .json(json_path)
         .schema
     )

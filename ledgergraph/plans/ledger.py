@@ -14,6 +14,7 @@ from ledgergraph.operators.ledger import (
     explode_transactions,
     non_empty_blocks,
     distinct_blocks,
+    select_block_range,
 )
 from ledgergraph.plans.clustering import materialize, resolved_inputs_of
 from ledgergraph.plans.ingest import block_transactions
@@ -91,6 +92,13 @@ def cospend_edges(spark: SparkSession, folder: str, require_all_resolved: bool =
     return C.cospend_edges(_resolved(spark, folder), require_all_resolved)
 
 
+def settled_blocks(spark: SparkSession, folder: str, start: int = 0, delay: int = 6) -> DataFrame:
+    """Stored blocks from ``start`` on that lie at least ``delay`` below the chain tip."""
+    return select_block_range(read_blocks(spark, folder), start, delay=delay).select(
+        "height", "hash", F.coalesce(F.size("tx"), F.lit(0)).cast("bigint").alias("n_tx")
+    )
+
+
 def connected_components(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Connected components of the co-spend graph, isolated vertices included."""
     resolved = _resolved(spark, folder)

@@ -1,52 +1,43 @@
-"""Reproduction of the original clustering job, defects included, to compare
-with clusters computed by that job in the past.
-
-It reads the lossy flat text layout, splits every list on commas, pairs
-outputs with addresses by position (outputs without an address shift later
-addresses onto earlier outputs), turns an empty address list into the empty
-string (which then acts as one shared address), joins inputs to outputs on
-the text key ``txid-n``, and anchors each transaction on its first input
-address in ascending order with nulls first, so one unresolved input drops
-all of that transaction's links.  The graph is then labelled by the same
-connected components as everywhere else.
+"""Clusters as they come out of the flat text layout, defects included.
+
+Older clusterings were made from flat rows, whose lists pair outputs with
+addresses by position.  This job gives the same clusters, to compare with:
+
+* an output without an address passes the next output's address to the one
+  before it, and the last outputs get none;
+* a transaction whose outputs have no address at all gives its first output
+  the empty string, one address that all such transactions share;
+* a transaction with any input that finds no address links none of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgergraph.operators.flat import encode_flat_transactions
+from ledgergraph.operators.clusters import address_vertices, cospend_edges
+from ledgergraph.operators.flat import decode_flat_transactions, encode_flat_transactions
 from ledgergraph.operators.graph import connected_components
+from ledgergraph.operators.ledger import explode_inputs, resolve_inputs
 from ledgergraph.plans.ingest import block_transactions
 
 
+def flat_outputs(decoded: DataFrame) -> DataFrame:
+    """Outputs of decoded flat rows with the address that the layout gives them."""
+    unaddressed = ~F.exists("vout", lambda o: o["address"].isNotNull())
+    outputs = decoded.select("txid", unaddressed.alias("unaddressed"), F.posexplode("vout").alias("place", "o"))
+    label = F.when(F.col("unaddressed") & (F.col("place") == 0), "").otherwise(F.col("o.address"))
+    return outputs.select("txid", F.col("o.n").alias("n"), F.col("o.value_sat").alias("value_sat"), label.alias("address"))
+
+
 def legacy_clusters(flat: DataFrame, work_dir: str | None = None) -> DataFrame:
-    def split(c):
-        return F.split(F.col(c), r",\s*")
-
-    clean = flat.select(
-        "txid",
-        F.arrays_zip(split("vin_txid").alias("t"), split("vin_vout").alias("v")).alias("vin"),
-        F.arrays_zip(split("vout_n").alias("n"), split("vout_addresses").alias("a")).alias("vout"),
-    )
-    vin = clean.select("txid", F.explode("vin").alias("x")).select(
-        "txid", F.concat(F.col("x.t"), F.lit("-"), F.col("x.v")).alias("key")
-    )
-    vout = clean.select(F.col("txid").alias("otxid"), F.explode("vout").alias("o")).select(
-        F.concat(F.col("otxid"), F.lit("-"), F.col("o.n")).alias("key"),
-        F.translate(F.col("o.a"), "[]", "").alias("addr"),
-    )
-    joined = vin.join(vout, "key", "left").select("txid", "addr")
-    vertices = joined.where(F.col("addr").isNotNull()).select(F.col("addr").alias("id")).distinct()
-    w = Window.partitionBy("txid").orderBy(F.asc_nulls_first("addr"))
-    first = joined.withColumn("rn", F.row_number().over(w)).where("rn = 1").select(
-        "txid", F.col("addr").alias("anchor")
-    )
-    edges = joined.join(first, "txid").select(F.col("addr").alias("src"), F.col("anchor").alias("dst")).na.drop()
-    return connected_components(vertices, edges, work_dir=work_dir)
+    """Clusters (id, component) of flat transaction rows."""
+    decoded = decode_flat_transactions(flat)
+    resolved = resolve_inputs(explode_inputs(decoded), flat_outputs(decoded))
+    edges = cospend_edges(resolved, require_all_resolved=True)
+    return connected_components(address_vertices(resolved), edges, work_dir=work_dir)
 
 
 def legacy_reference_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The original job's clusters over the stored blocks."""
+    """Clusters of the stored blocks by way of the flat layout."""
     return legacy_clusters(encode_flat_transactions(block_transactions(spark, folder)))

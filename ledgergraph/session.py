@@ -9,6 +9,7 @@ that they survive the loss of an executor.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it does not exist)."""
     fs, jpath = _fs_path(spark, path)
@@ -54,6 +60,17 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def empty_files(spark: SparkSession, path: str) -> list[tuple[str, datetime]]:
+    """Path and time of each file without content directly below ``path``; hidden ones don't count."""
+    fs, jpath = _fs_path(spark, path)
+    empty = [s for s in fs.listStatus(jpath) if s.isFile() and not s.getLen()]
+    return [
+        (s.getPath().toString(), datetime.fromtimestamp(s.getModificationTime() / 1000))
+        for s in empty
+        if s.getPath().getName()[0] not in "._"
+    ]
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     fs, jpath = _fs_path(spark, path)
     out = fs.create(jpath, True)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgergraph.schema import BLOCK
-
 
 def table_path(folder: str, name: str) -> str:
     """A stored table: one Parquet dataset named ``<name>.parquet`` in ``folder``."""
@@ -24,20 +22,3 @@ def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def read_known_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The list of coinbase txids that occur in more than one block."""
     return read_table(spark, folder, "known_duplicates")
-
-
-def read_block_json(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Block documents stored one per file, each spread over many lines, read
-    with the declared schema (no inference pass).
-
-    ``FAILFAST`` raises on a broken file; ``PERMISSIVE`` keeps it as a row
-    whose ``_corrupt_record`` holds the text.  A zero-byte file yields no
-    row, so check the height coverage after ingesting."""
-    reader = spark.read.option("multiLine", True).option("mode", mode)
-    schema = BLOCK
-    if mode.upper() == "PERMISSIVE":
-        from pyspark.sql import types as T
-
-        schema = T.StructType(BLOCK.fields + [T.StructField("_corrupt_record", T.StringType())])
-        reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    return reader.schema(schema).json(path)

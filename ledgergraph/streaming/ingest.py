@@ -15,8 +15,8 @@ from ledgergraph.operators.ledger import distinct_blocks, transactions_from_bloc
 from ledgergraph.schema import TRANSACTION_COLUMNS
 from ledgergraph.session import new_work_dir, path_exists
 from ledgergraph.sources.landing import parse_landings, quarantine
-from ledgergraph.sources.tables import read_known_duplicates, table_path
-from ledgergraph.streaming.sources import BLOCK_FILES_SCHEMA, parquet_stream, run_available
+from ledgergraph.sources.tables import read_known_duplicates
+from ledgergraph.streaming.sources import BLOCK_FILES_SCHEMA, parquet_stream, run_available, stream_source
 
 
 def stream_ingest(
@@ -38,7 +38,9 @@ def stream_ingest(
         quarantine(batch).write.mode("overwrite").parquet(f"{bad_dir}/batch_id={batch_id}")
         docs = distinct_blocks(parse_landings(batch))
         if path_exists(session, keys_dir):
-            earlier = session.read.parquet(keys_dir).where(F.col("batch_id") < batch_id)
+            # A stop during the first write leaves a folder without data, so the schema is declared.
+            earlier = session.read.schema("hash string, height bigint, batch_id bigint").parquet(keys_dir)
+            earlier = earlier.where(F.col("batch_id") < batch_id)
             docs = docs.join(earlier.select("hash", "height"), ["hash", "height"], "left_anti")
         docs = docs.cache()
         transactions_from_blocks(docs, dups).write.mode("overwrite").parquet(
@@ -64,7 +66,7 @@ def transactions_schema(spark: SparkSession):
 def stream_ingest_block_files(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Stream the landed block files of ``folder`` into a transactions table."""
     work = work_dir or new_work_dir(spark, "stream-ingest")
-    glob = table_path("", "block_files").lstrip("/")
+    source, glob = stream_source(spark, folder, "block_files")
     return stream_ingest(
-        spark, folder, f"{work}/out", f"{work}/checkpoint", read_known_duplicates(spark, folder), glob
+        spark, source, f"{work}/out", f"{work}/checkpoint", read_known_duplicates(spark, folder), glob
     )

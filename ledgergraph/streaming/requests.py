@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgergraph.operators.clusters import cluster_sizes
 from ledgergraph.session import new_work_dir, path_exists
-from ledgergraph.sources.tables import table_path
-from ledgergraph.streaming.sources import LOOKUP_REQUESTS_SCHEMA, parquet_stream, run_available
+from ledgergraph.streaming.sources import LOOKUP_REQUESTS_SCHEMA, parquet_stream, run_available, stream_source
 
 #: Longest delay between a request and its log line that must still count.
 LATE_LOG = "2 days"
@@ -26,9 +25,12 @@ def lookup_stream(
     """Answer each request as it is logged: its cluster and member count.
     Retried log lines (same ``request_id``) are dropped within the two-day
     watermark, the file sink with its checkpoint writes each answer once."""
-    answers = clusters.join(cluster_sizes(clusters), "component").select(
+    # Written once, not computed again in every micro-batch.
+    table = f"{new_work_dir(spark, 'answers')}/answers"
+    clusters.join(cluster_sizes(clusters), "component").select(
         F.col("id").alias("__id"), "component", F.col("n_addresses").alias("n_members")
-    )
+    ).write.parquet(table)
+    answers = spark.read.parquet(table)
     requests = (
         parquet_stream(spark, source, LOOKUP_REQUESTS_SCHEMA, glob, max_files_per_trigger)
         .withWatermark("logged_at", LATE_LOG)
@@ -49,9 +51,9 @@ def explorer_lookup_stream(spark: SparkSession, folder: str, work_dir: str | Non
     from ledgergraph.plans.clustering import cluster_addresses
 
     work = work_dir or new_work_dir(spark, "lookup-stream")
-    glob = table_path("", "lookup_requests").lstrip("/")
+    source, glob = stream_source(spark, folder, "lookup_requests")
     clusters = cluster_addresses(spark, folder)
-    return lookup_stream(spark, folder, clusters, f"{work}/answers", f"{work}/checkpoint", glob)
+    return lookup_stream(spark, source, clusters, f"{work}/answers", f"{work}/checkpoint", glob)
 
 
 def volume_stream(
@@ -108,5 +110,5 @@ def hourly_volume(spark: SparkSession, updates: str) -> DataFrame:
 def request_volume_windows(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Hourly request volumes of the request log of ``folder``, as a stream."""
     work = work_dir or new_work_dir(spark, "volume-stream")
-    glob = table_path("", "lookup_requests").lstrip("/")
-    return volume_stream(spark, folder, f"{work}/out", f"{work}/checkpoint", glob)
+    source, glob = stream_source(spark, folder, "lookup_requests")
+    return volume_stream(spark, source, f"{work}/out", f"{work}/checkpoint", glob)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgergraph.session import is_folder
+from ledgergraph.sources.tables import table_path
+
 BLOCK_FILES_SCHEMA = "path string, landed_at timestamp, size_bytes bigint, body string"
 LOOKUP_REQUESTS_SCHEMA = (
     "request_id bigint, requested_at timestamp, logged_at timestamp, input_addr string, "
@@ -11,6 +14,15 @@ LOOKUP_REQUESTS_SCHEMA = (
 )
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Where new files of a stored table appear, and the pattern of their names:
+    in the table's own folder, or beside it when the table is a single file."""
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return path, "*.parquet"
+    return folder, path.rsplit("/", 1)[1]
+
+
 def parquet_stream(
     spark: SparkSession,
     folder: str,
