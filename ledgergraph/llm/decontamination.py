@@ -122,15 +122,17 @@ def benchmark_overlap(
 
         def search(batches: Iterator[pa.RecordBatch], sketches=sketches) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                ids, batch = b.column(0).to_pylist(), b.column(1).to_pylist()
-                for start, stop in by_size(batch):
+                for ids, batch in by_size(b):
                     rows = [
-                        (ids[start + t], item.item_id, n, len(item.shingles), n / len(item.shingles))
-                        for t, item, n in contained_items(hash_words(batch[start:stop]), sketches.value, threshold)
+                        (ids[t], item.item_id, n, len(item.shingles), n / len(item.shingles))
+                        for t, item, n in contained_items(hash_words(batch), sketches.value, threshold)
                     ]
                     if rows:
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, pa.float64() if i == 4 else pa.int64()) for i, c in enumerate(zip(*rows))],
+                            [
+                                pa.array(c, pa.float64() if i == 4 else pa.int64(), from_pandas=True)
+                                for i, c in enumerate(zip(*rows))
+                            ],
                             ["doc_id", "item_id", "shared", "item_shingles", "containment"],
                         )
 

@@ -120,12 +120,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids, batch = b.column(0).to_numpy(zero_copy_only=False), b.column(1).to_pylist()
-            for start, stop in by_size(batch):
-                text, word, keys = suffixes(hash_words(batch[start:stop], verbatim=True), min_words)
+            for ids, batch in by_size(b):
+                text, word, keys = suffixes(hash_words(batch, verbatim=True), min_words)
                 if len(text):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[start + text]), pa.array(word), _binary(keys)], ["doc_id", "at", "key"]
+                        [pa.array(ids[text]), pa.array(word), _binary(keys)], ["doc_id", "at", "key"]
                     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

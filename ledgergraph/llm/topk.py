@@ -37,8 +37,9 @@ QUERY_EVERY = 20
 BLOCK_QUERIES = 4096
 #: Numbers of segments, coarse to fine.
 RESOLUTIONS = (2, 8)
-#: Scores held at once: rows compared in a step times queries.
-_SCORES = 4_000_000
+#: Bounds held at once (rows times queries), and pairs whose numbers are gathered at once.
+_SCORES = 1_000_000
+_PAIRS = 50_000
 
 SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
@@ -67,6 +68,15 @@ def _stacked(rows: list) -> dict[int, np.ndarray]:
     return {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths) if n}
 
 
+def _products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Inner products of rows ``a[i]`` and ``b[j]``, pair by pair."""
+    out = np.empty(len(i))
+    for at in range(0, len(i), _PAIRS):
+        pairs = slice(at, at + _PAIRS)
+        out[pairs] = np.einsum("ij,ij->i", a[i[pairs]], b[j[pairs]])
+    return out
+
+
 class Queries:
     """A block of queries of one length."""
 
@@ -88,10 +98,9 @@ class Queries:
             slack = 1e-6 * (1 + np.abs(part).max() * np.abs(self.vectors).max() * part.shape[1])
             q, x = np.nonzero(self.bounds[0] @ segment_bounds(part, RESOLUTIONS[0]).T + slack >= self.least[:, None])
             for known, segments in zip(self.bounds[1:], RESOLUTIONS[1:]):
-                own = segment_bounds(part, segments)
-                alive = np.einsum("ij,ij->i", known[q], own[x]) + slack >= self.least[q]
+                alive = _products(known, segment_bounds(part, segments), q, x) + slack >= self.least[q]
                 q, x = q[alive], x[alive]
-            scores = np.einsum("ij,ij->i", self.vectors[q], part[x])
+            scores = _products(self.vectors, part, q, x)
             best = (scores >= self.least[q]) & (self.ids[q] != names[x])
             yield self.ids[q[best]], names[x[best]], scores[best].astype(np.int64)
 

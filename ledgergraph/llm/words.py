@@ -9,12 +9,15 @@ hashes in every task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed together; bounds the memory that a long text needs.
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _POWERS = np.array([pow(_MULTIPLIER, i + 1, 1 << 64) for i in range(1024)], np.uint64)
@@ -29,6 +32,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _shingles(known: dict[int, np.ndarray], n: int) -> np.ndarray:
+    """Hashes of ``n`` words in a row from those of half as many, which ``known`` keeps."""
+    if n not in known:
+        left, right = _shingles(known, n // 2), _shingles(known, n - n // 2)[n // 2 :]
+        known[n] = mixed(left[: len(right)] * np.uint64(_MULTIPLIER) + right)
+    return known[n]
+
+
 @dataclass(frozen=True)
 class Words:
     """Word hashes of several texts in a row; text i has words ``first[i]`` to ``first[i + 1]``."""
@@ -39,15 +50,7 @@ class Words:
     def shingles(self, n: int) -> np.ndarray:
         """Hash of the ``n`` words from each word on.  Those from the last
         ``n - 1`` words of a text on run into the next text."""
-        known = {1: self.hashes}
-
-        def of(n: int) -> np.ndarray:
-            if n not in known:
-                left, right = of(n // 2), of(n - n // 2)[n // 2 :]
-                known[n] = mixed(left[: len(right)] * np.uint64(_MULTIPLIER) + right)
-            return known[n]
-
-        return of(n)
+        return _shingles({1: self.hashes}, n)
 
     def inner(self, text: int, n: int) -> slice:
         """Where the ``n``-word shingles of one text lie in ``shingles(n)``."""
@@ -84,13 +87,13 @@ def _hash_segment(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np
     return starts, mixed(sums + lengths.astype(np.uint64))
 
 
-def by_size(texts: list[str], most: int = SEGMENT_BYTES):
-    """Ranges (start, stop) of ``texts`` that add up to about ``most`` characters."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= most:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def by_size(batch: pa.RecordBatch, most: int = SEGMENT_BYTES) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Ids and texts of a batch (id, text), a few at a time: at most ``most`` bytes or one text."""
+    total = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        done = total[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(total, done + most, "right")))
+        part = batch.slice(start, stop - start)
+        yield part.column(0).to_numpy(zero_copy_only=False), part.column(1).to_pylist()
+        start = stop
