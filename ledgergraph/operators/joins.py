@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Rows above which a side is never broadcast.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+#: Rows of one key above which its value is broadcast to them.
+MIN_HOT_ROWS = 100_000
+#: Most keys ever broadcast as hot.
+MAX_HOT_KEYS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -43,13 +49,29 @@ def split_hot_join(
         F.col(per_key_key).alias("__cold_key"), *value_cols
     )
     tagged = rows.join(F.broadcast(hot), rows[key] == F.col("__hot_key"), "left")
-    hot_rows = tagged.where(F.col("__hot_key").isNotNull()).select(
+    # Rows without a key match nothing and would all shuffle to one task.
+    shuffled = F.col("__hot_key").isNull() & F.col(key).isNotNull()
+    hot_rows = tagged.where(~shuffled).select(
         *rows.columns, *[F.col(f"__hot_{c}").alias(c) for c in value_cols]
     )
     cold_rows = (
-        tagged.where(F.col("__hot_key").isNull())
+        tagged.where(shuffled)
         .select(*rows.columns)
         .join(cold, F.col(key) == F.col("__cold_key"), "left")
         .select(*rows.columns, *value_cols)
     )
     return hot_rows.unionByName(cold_rows)
+
+
+def attach_per_key(rows: DataFrame, key: str, values: DataFrame, values_key: str) -> DataFrame:
+    """Left-join ``values``, with at most one row per ``values_key``, onto
+    ``rows``, of which any number may share one key.
+
+    Keys are counted with a partial aggregation, matched to their values once
+    each, and joined back with hot keys broadcast; at most ``MAX_HOT_KEYS``
+    are hot by construction of the threshold."""
+    counts = rows.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__w"))
+    values = values.withColumnRenamed(values_key, "__value_key")
+    per_key = counts.join(values, F.col("__key") == F.col("__value_key"), "left").drop("__value_key")
+    hot = max(MIN_HOT_ROWS, math.ceil(rows.count() / MAX_HOT_KEYS))
+    return split_hot_join(rows, key, per_key, "__key", "__w", hot)

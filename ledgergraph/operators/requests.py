@@ -8,19 +8,12 @@ sends hot texts through a bounded broadcast.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergraph.functions import classify_lookup_text, clean_lookup_text
 from ledgergraph.operators.clusters import cluster_sizes
-from ledgergraph.operators.joins import split_hot_join
-
-#: Requests above which one text's answer is broadcast to the requests.
-MIN_HOT_REQUESTS = 100_000
-#: Most texts ever broadcast as hot.
-MAX_HOT_TEXTS = 100_000
+from ledgergraph.operators.joins import attach_per_key
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -28,23 +21,6 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _hot_threshold(n_rows: int) -> int:
-    return max(MIN_HOT_REQUESTS, math.ceil(n_rows / MAX_HOT_TEXTS))
-
-
-def answer_per_text(requests: DataFrame, text_col: str, answers: DataFrame, answer_key: str) -> DataFrame:
-    """Put the answer for each request's text onto the request.
-
-    ``answers`` holds at most one row per ``answer_key``.  Texts are counted
-    with a partial aggregation, matched to answers once each, and joined
-    back with hot texts broadcast; at most ``MAX_HOT_TEXTS`` are hot by
-    construction of the threshold."""
-    counts = requests.groupBy(F.col(text_col).alias("__text")).agg(F.count(F.lit(1)).alias("__w"))
-    per_text = counts.join(answers, counts["__text"] == answers[answer_key], "left").drop(answer_key)
-    hot = _hot_threshold(requests.count())
-    return split_hot_join(requests, text_col, per_text, "__text", "__w", hot)
-
-
 def cleaned_requests(requests: DataFrame) -> DataFrame:
     """One row per request with its ``cleaned`` text and ``kind``."""
     cleaned = distinct_requests(requests).withColumn("cleaned", clean_lookup_text(F.col("input_addr")))
@@ -55,7 +31,7 @@ def clean_requests(requests: DataFrame, clusters: DataFrame) -> DataFrame:
     """One row per request with ``cleaned`` text, its ``kind`` and whether it
     names a clustered address (``known``)."""
     ids = clusters.select(F.col("id").alias("__id"), F.lit(True).alias("known"))
-    out = answer_per_text(cleaned_requests(requests), "cleaned", ids, "__id")
+    out = attach_per_key(cleaned_requests(requests), "cleaned", ids, "__id")
     return out.withColumn("known", F.coalesce("known", F.lit(False)))
 
 
@@ -68,9 +44,9 @@ def explorer_answers(requests: DataFrame, clusters: DataFrame) -> DataFrame:
     answers = clusters.join(sizes, "component").select(
         F.col("id").alias("__id"), "component", F.col("n_addresses").alias("n_members")
     )
-    out = answer_per_text(reqs, "input_addr", answers, "__id")
+    out = attach_per_key(reqs, "input_addr", answers, "__id")
     return out.select(
-        "request_id", "requested_at", "input_addr", "component",
+        "request_id", F.col("requested_at").cast("timestamp"), "input_addr", "component",
         F.coalesce("n_members", F.lit(0)).cast("bigint").alias("n_members"),
     )
 
@@ -100,7 +76,7 @@ def top_requested(cleaned: DataFrame, k: int = 10) -> DataFrame:
 def hit_rate_daily(cleaned: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per UTC day: requests, and those whose raw or cleaned text is an address."""
     ids = clusters.select(F.col("id").alias("__id"), F.lit(True).alias("raw_hit"))
-    with_raw = answer_per_text(cleaned, "input_addr", ids, "__id")
+    with_raw = attach_per_key(cleaned, "input_addr", ids, "__id")
     return (
         with_raw.groupBy(F.to_date("requested_at").alias("day"))
         .agg(

@@ -19,6 +19,25 @@ from ledgergraph.sources.tables import read_known_duplicates
 from ledgergraph.streaming.sources import BLOCK_FILES_SCHEMA, parquet_stream, run_available, stream_source
 
 
+def ingest_batch(batch: DataFrame, batch_id: int, output: str, known_duplicates: DataFrame) -> None:
+    """Ingest one micro-batch of landings: documents of earlier batches are
+    left out, and a repeated batch replaces what it wrote before."""
+    session, keys_dir = batch.sparkSession, f"{output}/blocks"
+    quarantine(batch).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
+    docs = distinct_blocks(parse_landings(batch))
+    if path_exists(session, keys_dir):
+        # A stop during the first write leaves a folder without data, so the schema is declared.
+        earlier = session.read.schema("hash string, height bigint, batch_id bigint").parquet(keys_dir)
+        earlier = earlier.where(F.col("batch_id") < batch_id)
+        docs = docs.join(earlier.select("hash", "height"), ["hash", "height"], "left_anti")
+    docs = docs.cache()
+    transactions_from_blocks(docs, known_duplicates).write.mode("overwrite").parquet(
+        f"{output}/transactions/batch_id={batch_id}"
+    )
+    docs.select("hash", "height").write.mode("overwrite").parquet(f"{keys_dir}/batch_id={batch_id}")
+    docs.unpersist()
+
+
 def stream_ingest(
     spark: SparkSession,
     source: str,
@@ -31,26 +50,13 @@ def stream_ingest(
     """Ingest what has landed in ``source`` since the last run into
     ``output/transactions``; rejected landings go to ``output/quarantine``."""
     dups = known_duplicates.select("txid").distinct().cache()
-    keys_dir, tx_dir, bad_dir = f"{output}/blocks", f"{output}/transactions", f"{output}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        quarantine(batch).write.mode("overwrite").parquet(f"{bad_dir}/batch_id={batch_id}")
-        docs = distinct_blocks(parse_landings(batch))
-        if path_exists(session, keys_dir):
-            # A stop during the first write leaves a folder without data, so the schema is declared.
-            earlier = session.read.schema("hash string, height bigint, batch_id bigint").parquet(keys_dir)
-            earlier = earlier.where(F.col("batch_id") < batch_id)
-            docs = docs.join(earlier.select("hash", "height"), ["hash", "height"], "left_anti")
-        docs = docs.cache()
-        transactions_from_blocks(docs, dups).write.mode("overwrite").parquet(
-            f"{tx_dir}/batch_id={batch_id}"
-        )
-        docs.select("hash", "height").write.mode("overwrite").parquet(f"{keys_dir}/batch_id={batch_id}")
-        docs.unpersist()
+        ingest_batch(batch, batch_id, output, dups)
 
     stream = parquet_stream(spark, source, BLOCK_FILES_SCHEMA, glob, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    tx_dir = f"{output}/transactions"
     if not path_exists(spark, tx_dir):
         return spark.createDataFrame([], transactions_schema(spark))
     return spark.read.parquet(tx_dir).select(*TRANSACTION_COLUMNS)
