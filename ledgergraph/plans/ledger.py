@@ -12,7 +12,6 @@ from ledgergraph.operators.ledger import (
     explode_inputs as inputs_of,
     explode_outputs as outputs_of,
     explode_transactions,
-    non_empty_blocks,
     distinct_blocks,
     select_block_range,
 )
@@ -137,7 +136,3 @@ def register_views(spark: SparkSession, folder: str, clusters: DataFrame | None
     return spark.sql(
         "SELECT DISTINCT address AS id FROM resolved_inputs WHERE address IS NOT NULL"
     )
-
-
-def non_empty_block_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return non_empty_blocks(read_blocks(spark, folder))

@@ -44,7 +44,7 @@ def test_classifier_held_out_quality_and_determinism(spark, scratch_dir):
     first = coinjoin.coinjoin_classifier(spark, FOLDER, f"{scratch_dir}/m1")
     metrics = json.loads(read_marker(spark, f"{scratch_dir}/m1/metrics.json"))
     assert metrics["holdout_accuracy"] >= 0.9
-    assert metrics["holdout_auc"] is None or metrics["holdout_auc"] >= 0.9
+    assert metrics["holdout_auc"] >= 0.9
     second = coinjoin.coinjoin_classifier(spark, FOLDER, f"{scratch_dir}/m2")
     a = {r["txid"]: r["score"] for r in first.collect()}
     b = {r["txid"]: r["score"] for r in second.collect()}

@@ -8,6 +8,7 @@ from ledgergraph.functions import (
     satoshis,
     satoshis_from_text,
 )
+from ledgergraph.operators.coinjoin import equal_runs
 from ledgergraph.sources.landing import landing_reason
 
 
@@ -55,3 +56,9 @@ def test_cleaning_and_kinds(spark):
     out = df.select("c", classify_lookup_text(F.col("c")).alias("k")).collect()
     assert [r["c"] for r in out[:2]] == [addr, addr]
     assert [r["k"] for r in out] == ["address", "address", "empty", "empty", "txid", "address", "invalid", "invalid"]
+
+
+def test_equal_runs_counts_repeats_of_any_order(spark):
+    rows = [([5, 1, 5, 2, 5, 2],), ([],), ([7],), ([1, 2, 3],)]
+    got = spark.createDataFrame(rows, "v array<bigint>").select(equal_runs(F.col("v")).alias("r")).select("r.*").collect()
+    assert [(r["longest"], r["distinct"], r["repeated"]) for r in got] == [(3, 3, 2), (0, 0, 0), (1, 1, 0), (1, 3, 0)]
