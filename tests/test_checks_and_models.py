@@ -28,9 +28,11 @@ def test_latest_landing_per_path(spark):
 
 
 def test_height_coverage_lists_every_gap(spark):
-    problems = landing.height_coverage_check(spark, FOLDER)
-    assert set(r[0] for r in problems.select("problem").distinct().collect()) <= {"missing", "conflict"}
-    assert problems.where("problem = 'missing' AND n_blocks <> 0").count() == 0
+    # Made-up blocks: 3 landed twice, 7 has two rivals, 4 and 6 never came.
+    keys = spark.createDataFrame([(3, "a"), (3, "a"), (5, "b"), (7, "c"), (7, "d"), (8, "e")], "height bigint, hash string")
+    assert sorted(map(tuple, landing.height_coverage(keys).collect())) == [
+        (4, "missing", 0), (6, "missing", 0), (7, "conflict", 2),
+    ]
 
 
 def test_inferred_schema_covers_declared_fields(spark):
