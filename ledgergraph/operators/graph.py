@@ -30,7 +30,7 @@ import math
 import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgergraph.operators.joins import split_hot_join
@@ -83,7 +83,7 @@ def _vertex_stats(e: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame, hot: int) -> DataFrame:
+def _large_star(e: DataFrame, hot: int | None) -> DataFrame:
     stats = _vertex_stats(e).select("x", "m_small", F.col("n_large").alias("w"))
     joined = split_hot_join(e, "v", stats, "x", "w", hot)
     # m(v) = v when v has no smaller neighbour; otherwise the edge moves.
@@ -98,7 +98,7 @@ def _large_star(e: DataFrame, hot: int) -> DataFrame:
     )
 
 
-def _small_star(e: DataFrame, hot: int) -> DataFrame:
+def _small_star(e: DataFrame, hot: int | None) -> DataFrame:
     stats = _vertex_stats(e).where(F.col("n_small") > 0).select(
         "x", "m_small", F.col("n_small").alias("w")
     )
@@ -115,20 +115,21 @@ def _small_star(e: DataFrame, hot: int) -> DataFrame:
     )
 
 
-def _hot_threshold(n_edges: int, hot_degree: int | None) -> int:
-    if hot_degree is not None:
-        return hot_degree
-    return max(MIN_HOT_DEGREE, math.ceil(2 * n_edges / MAX_HOT_VERTICES))
+def _hot_threshold(n_edges: int, hot_degree: int | None) -> int | None:
+    """Edges that make a vertex hot; None if there are too few for any to be."""
+    if hot_degree is None:
+        hot_degree = max(MIN_HOT_DEGREE, math.ceil(2 * n_edges / MAX_HOT_VERTICES))
+    return hot_degree if n_edges > hot_degree else None
 
 
-def _edge_fingerprint(e: DataFrame) -> str:
-    """Names an edge set by its size and two order-free sums over its rows."""
+def _size_and_fingerprint(e: DataFrame) -> tuple[int, str]:
+    """The number of edges, and a name made of it and two order-free sums over the rows."""
     row = e.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")).alias("a"),
         F.sum(F.xxhash64("v", "u").cast("decimal(20,0)")).alias("b"),
     ).first()
-    return hashlib.sha256(f"{row['n']}:{row['a']}:{row['b']}".encode()).hexdigest()[:32]
+    return row["n"], hashlib.sha256(f"{row['n']}:{row['a']}:{row['b']}".encode()).hexdigest()[:32]
 
 
 def _complete_steps(spark, work_dir: str) -> list[tuple[int, str, str]]:
@@ -161,48 +162,58 @@ def star_forest(
     resumable = work_dir is not None
     work_dir = work_dir or new_work_dir(spark, "components")
     start = f"{work_dir}/edges-{uuid.uuid4().hex}"
-    canonical_edges(edges, src, dst).withColumn("changed", F.lit(True)).write.parquet(start)
-    written_here = [start]
-    step, kind, path = 0, "small", start
-    if resumable:
-        work_dir = f"{work_dir}/steps-{_edge_fingerprint(spark.read.parquet(start))}"
-        if done := _complete_steps(spark, work_dir):
-            step, kind, path = done[-1]
+    first = canonical_edges(edges, src, dst)
+    first.write.parquet(start)
 
+    def stored(path: str) -> DataFrame:
+        return spark.read.schema(first.schema).parquet(path)
+
+    written_here = [start]
     # Neither step ever emits more edges than it reads, so the first count
     # bounds every later step and fixes the hot-vertex threshold.
-    n_edges = spark.read.parquet(path).count()
+    n_edges, fingerprint = _size_and_fingerprint(stored(start))
     hot = _hot_threshold(n_edges, hot_degree)
-    current = path
-    while n_edges > 0:
-        e = spark.read.parquet(current).select("u", "v")
+    # Edges that neither kind of step moves are stars: two quiet steps end the loop.
+    step, kind, current, quiet = 0, "small", start, 0
+    if resumable:
+        work_dir = f"{work_dir}/steps-{fingerprint}"
+        if done := _complete_steps(spark, work_dir):
+            step, kind, current = done[-1]
+            quiet = _quiet_steps(spark, [path for _, _, path in done[-2:]])
+    while n_edges > 0 and quiet < 2:
         if kind == "small":
-            # Converged when neither step of the last round moved an edge; the
-            # large-star result is only inspected once the small-star one is quiet.
-            if step > 0 and not _changed(spark, current):
-                if not _changed(spark, f"{work_dir}/step-{step:05d}-large"):
-                    break
             step += 1
             if step > max_rounds:
                 raise ConvergenceError(
                     f"connected components did not converge within {max_rounds} rounds"
                 )
-            kind, out = "large", f"{work_dir}/step-{step:05d}-large"
-            _large_star(e, hot).write.mode("overwrite").parquet(out)
-        else:
-            kind, out = "small", f"{work_dir}/step-{step:05d}-small"
-            _small_star(e, hot).write.mode("overwrite").parquet(out)
+        kind, star = ("large", _large_star) if kind == "small" else ("small", _small_star)
+        out = f"{work_dir}/step-{step:05d}-{kind}"
+        quiet = 0 if _write_step(star(stored(current), hot), out) else quiet + 1
         written_here.append(out)
         # Keep the current and the previous step; drop older ones this run wrote.
         while len(written_here) > 2:
             remove_own(spark, written_here.pop(0))
         current = out
 
-    return spark.read.parquet(current).select("u", "v")
+    return stored(current)
+
+
+def _write_step(edges: DataFrame, path: str) -> bool:
+    """Write the edges of a step; whether it moved any is seen on the way."""
+    seen = Observation()
+    edges.observe(seen, F.max("changed").alias("changed")).write.mode("overwrite").parquet(path)
+    return bool(seen.get["changed"])
 
 
-def _changed(spark, path: str) -> bool:
-    return bool(spark.read.parquet(path).where("changed").limit(1).count())
+def _quiet_steps(spark, paths: list[str]) -> int:
+    """How many of the stored steps, from the last one back, moved no edge."""
+    quiet = 0
+    for path in reversed(paths):
+        if spark.read.parquet(path).where("changed").limit(1).count():
+            break
+        quiet += 1
+    return quiet
 
 
 def connected_components(

@@ -28,7 +28,7 @@ def split_hot_join(
     per_key: DataFrame,
     per_key_key: str,
     weight: str,
-    hot_threshold: int,
+    hot_threshold: int | None,
 ) -> DataFrame:
     """Left-join one value row per key onto many ``rows``, keeping hot keys
     off a single task.
@@ -39,9 +39,13 @@ def split_hot_join(
     ``rows.count()``, there are at most ``rows.count() / hot_threshold`` of
     them, which the caller bounds by choosing the threshold.  All other keys
     join by a shuffle whose partitions hold at most ``hot_threshold`` rows
-    per key.  Columns of ``per_key`` other than its key and weight are added.
+    per key.  Without a threshold no key is hot, and one shuffle join does.
+    Columns of ``per_key`` other than its key and weight are added.
     """
     value_cols = [c for c in per_key.columns if c not in (per_key_key, weight)]
+    if hot_threshold is None:
+        values = per_key.select(F.col(per_key_key).alias("__cold_key"), *value_cols)
+        return rows.join(values, F.col(key) == F.col("__cold_key"), "left").select(*rows.columns, *value_cols)
     hot = per_key.where(F.col(weight) > hot_threshold).select(
         F.col(per_key_key).alias("__hot_key"), *[F.col(c).alias(f"__hot_{c}") for c in value_cols]
     )
@@ -73,5 +77,6 @@ def attach_per_key(rows: DataFrame, key: str, values: DataFrame, values_key: str
     counts = rows.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__w"))
     values = values.withColumnRenamed(values_key, "__value_key")
     per_key = counts.join(values, F.col("__key") == F.col("__value_key"), "left").drop("__value_key")
-    hot = max(MIN_HOT_ROWS, math.ceil(rows.count() / MAX_HOT_KEYS))
-    return split_hot_join(rows, key, per_key, "__key", "__w", hot)
+    n_rows = rows.count()
+    hot = max(MIN_HOT_ROWS, math.ceil(n_rows / MAX_HOT_KEYS))
+    return split_hot_join(rows, key, per_key, "__key", "__w", hot if n_rows > hot else None)
