@@ -73,6 +73,11 @@ def test_checksums_context_and_redaction():
     assert pii.find_spans(text.replace("32,", "33,").replace("1111", "1112")) == []
 
 
+def test_long_runs_of_zeros_in_an_address_part():
+    text = f"1.2.3.{'0' * 5000}4 and 1.2.3.{'0' * 5000}256"
+    assert [(s["kind"], s["end"]) for s in pii.find_spans(text)] == [("ip", 5007)]
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "me@example.com"), (4, "me@example.com"), (4, "me@example.com"), (5, "1" * 90_000)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, spans string")
