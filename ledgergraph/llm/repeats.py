@@ -1,21 +1,19 @@
-"""Passages that repeat anywhere in a corpus, by a sparse suffix array.
+"""Passages that repeat anywhere in a corpus, by counting every window of words.
 
-A full suffix array sorts a suffix for every word.  Here a suffix is kept
-only where the hash of its first ``ANCHOR_WORDS`` words is the smallest of
-a window, so any two copies of a passage keep suffixes at the same places
-in it.  Anchor and window together are as long as the shortest passage
-sought, so each copy keeps at least one.
+A passage repeats where each window in it, as long as the shortest passage
+sought, stands at two places or more.  A window is filed under its anchor,
+the ``ANCHOR_WORDS`` words in it with the smallest hash.  Copies of a window
+have the same anchor and windows in a row mostly share one, so they travel
+as one row, and most rows are dropped because their anchor is unique.
 
-Suffixes carry the words around them, cut to that length, as short codes.
-They are sorted over the whole cluster; neighbours are compared and their
-match extended to the right and to the left.  Within suffixes that start
-alike, neighbours by what stands to the left are compared as well.  The
-sorted order is cut into ranges by content and then by document, so a
-passage found in a third of all documents spreads over many tasks; the
-suffixes on both sides of each cut are compared on the driver.
+The rows are sorted over the whole cluster by anchor and then by document,
+so a line found in a third of all documents spreads over many tasks.  Each
+task counts windows a chunk at a time.  An anchor that may go on outside its
+chunk leaves one row for each of its different windows, and those rows are
+counted over the whole cluster.  The result does not depend on the cuts.
 
-Matches that are long enough are joined into spans for each document.  A
-span counts words between ASCII white space, from 0, its end exclusive.
+Repeated windows are joined into spans for each document.  A span counts
+words between ASCII white space, from 0, its end exclusive.
 
 Defined results: null and short texts have no repeats; a passage repeated
 within one document counts; rows with a null id take no part; rows that
@@ -28,8 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgergraph.llm.tables import materialized, read_table, texts
@@ -37,82 +35,71 @@ from ledgergraph.llm.words import Words, by_size, hash_words
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 16
-#: Suffixes compared at once.
-_CHUNK = 40_000
+#: Windows counted at once.
+_CHUNK = 500_000
 
 
-def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every ``width`` values in a row."""
-    out, done = values, 1
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` values in a row stands, the first of equal ones."""
+    place, done = np.arange(len(values)), 1
     while done < width:
         step = min(done, width - done)
-        out = pick(out[:-step], out[step:])
+        a, b = place[:-step], place[step:]
+        place = np.where(values[b] < values[a], b, a)
         done += step
-    return out
-
-
-def anchors(words: Words, window: int) -> np.ndarray:
-    """Words whose anchor hash is the smallest of some ``window`` in a row."""
-    hashes = words.shingles(ANCHOR_WORDS)
-    if len(hashes) < window:
-        return np.zeros(0, np.int64)
-    smallest = _sliding(hashes, window, np.minimum)
-    edge = np.zeros(window - 1, np.uint64)
-    largest = _sliding(np.concatenate([edge, smallest, edge]), window, np.maximum)
-    return np.flatnonzero(largest == hashes)
-
-
-def suffixes(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, word, key) of each kept suffix.  A key is the anchor's hash, then a
-    16-bit code for each word to its right and for each to its left, nearest
-    first.  Code 0 stands for no word."""
-    reach = min_words - ANCHOR_WORDS
-    at = anchors(words, reach + 1)
-    text = np.searchsorted(words.first, at, "right") - 1
-    begin, end = words.first[text], words.first[text + 1]
-    inside = (at + ANCHOR_WORDS <= end) & (end - begin >= min_words)
-    at, text, begin, end = at[inside], text[inside], begin[inside], end[inside]
-    codes = np.maximum(words.hashes >> np.uint64(48), np.uint64(1)).astype(">u2")
-    steps = np.arange(reach)
-    right, left = at[:, None] + ANCHOR_WORDS + steps, at[:, None] - 1 - steps
-    around = [
-        np.where((place >= begin[:, None]) & (place < end[:, None]), codes[np.clip(place, 0, len(codes) - 1)], 0)
-        for place in (right, left)
-    ]
-    anchor = words.shingles(ANCHOR_WORDS)[at].astype(">u8")
-    parts = [anchor[:, None].view(np.uint8), *(a.astype(">u2").view(np.uint8) for a in around)]
-    return text, at - begin, np.concatenate(parts, axis=1)
-
-
-def _binary(rows: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.Array.from_buffers(
-        pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))]
+    return place
+
+
+def anchored_windows(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """(text, word, anchor, windows) of each run of windows with one anchor: where
+    the first window starts, the anchor's hash and the hash of each window."""
+    windows, hashes = words.shingles(min_words), words.shingles(ANCHOR_WORDS)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[: len(windows)]
+    at = np.flatnonzero(np.arange(len(windows)) + min_words <= words.first[text + 1])
+    if not len(at):
+        return at, at, at, pa.array([], pa.binary())
+    place = _smallest(hashes, min_words - ANCHOR_WORDS + 1)[at]
+    run = np.flatnonzero(np.diff(place, prepend=-1))
+    offsets = (8 * np.append(run, len(at))).astype(np.int32)
+    held = pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(offsets), pa.py_buffer(windows[at])])
+    text, first = text[at[run]], at[run]
+    return text, first - words.first[text], hashes[place[run]].view(np.int64), held
+
+
+def counted(rows: pa.Table, min_words: int) -> Iterator[pa.RecordBatch]:
+    """Spans of the windows that stand twice in ``rows``, which are sorted by
+    anchor; then one of each different window whose anchor may go on outside."""
+    ids, at, anchor = (rows.column(c).to_numpy() for c in ("doc_id", "at", "anchor"))
+    sizes = pc.binary_length(rows.column("windows")).to_numpy() // 8
+    open_ended = (anchor == anchor[0]) | (anchor == anchor[-1])
+    same = anchor[1:] == anchor[:-1]
+    chosen = np.flatnonzero(open_ended | np.append(same, False) | np.append(False, same))
+    sizes = sizes[chosen]
+    window = np.frombuffer(b"".join(rows.column("windows").take(pa.array(chosen)).to_pylist()), np.int64)
+    row = np.repeat(chosen, sizes)
+    word = at[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+    order = np.argsort(window)
+    same = window[order[1:]] == window[order[:-1]]
+    twice = np.zeros(len(window), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    joined = twice[1:] & twice[:-1] & (row[1:] == row[:-1])
+    starts, ends = np.flatnonzero(twice & ~np.append(False, joined)), np.flatnonzero(twice & ~np.append(joined, False))
+    yield _spans(ids[row[starts]], word[starts], word[ends] + min_words)
+    one = order[np.append(True, ~same)]
+    one = one[open_ended[row[one]]]
+    yield _spans(ids[row[one]], word[one], word[one] + min_words, window[one])
+
+
+def _spans(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, windows: np.ndarray | None = None) -> pa.RecordBatch:
+    """Repeated spans, or with their hashes windows that are still to be counted."""
+    last = pa.nulls(len(ids), pa.int64()) if windows is None else pa.array(windows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array(starts), pa.array(ends), last], ["doc_id", "start", "end", "window"]
     )
 
 
-def _matched(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words that the suffixes in two lists of keys share, pair by pair, to the left and to the right."""
-    same = (a[:, :8] == b[:, :8]).all(1)
-    a, b = (np.ascontiguousarray(k[:, 8:]).view(">u2").reshape(len(k), 2, -1) for k in (a, b))
-    differs = np.concatenate([(a != b) | (a == 0), np.ones((len(a), 2, 1), bool)], axis=2)
-    run = differs.argmax(2)
-    return np.where(same, run[:, 1], 0), np.where(same, run[:, 0] + ANCHOR_WORDS, 0)
-
-
-def compared(ids: np.ndarray, at: np.ndarray, keys: np.ndarray, min_words: int) -> Iterator[tuple]:
-    """(ids, starts, ends) of matches between neighbours by right and by left context."""
-    left_first = np.concatenate([keys[:, :8], keys[:, 8 + (keys.shape[1] - 8) // 2 :]], axis=1)
-    by_left = np.argsort(np.ascontiguousarray(left_first).view(f"S{left_first.shape[1]}").ravel(), kind="stable")
-    for order in (np.arange(len(keys)), by_left):
-        for chosen in (order[:-1], order[1:]):
-            left, right = _matched(keys[order[:-1]], keys[order[1:]])
-            long = left + right >= min_words
-            chosen = chosen[long]
-            yield ids[chosen], at[chosen] - left[long], at[chosen] + right[long]
-
-
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, chunk: int = _CHUNK) -> DataFrame:
     """(doc_id, n_spans, n_words, spans) for each document with a passage of at
     least ``min_words`` words that also stands elsewhere."""
     if min_words < 2 * ANCHOR_WORDS:
@@ -121,46 +108,36 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for ids, batch in by_size(b):
-                text, word, keys = suffixes(hash_words(batch, verbatim=True), min_words)
+                text, word, anchor, windows = anchored_windows(hash_words(batch, verbatim=True), min_words)
                 if len(text):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[text]), pa.array(word), _binary(keys)], ["doc_id", "at", "key"]
+                        [pa.array(ids[text]), pa.array(word), pa.array(anchor), windows],
+                        ["doc_id", "at", "anchor", "windows"],
                     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, last, pending, size = TaskContext.get().partitionId(), None, [], 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            nonlocal last, pending, size
-            ids, at, keys = (np.concatenate(c) for c in zip(*([last] if last else []), *pending))
-            if last is None:
-                yield _found(ids[:1], at[:1], at[:1], task, keys[:1])
-            for found in compared(ids, at, keys, min_words):
-                if len(found[0]):
-                    yield _found(*found)
-            last, pending, size = (ids[-1:], at[-1:], keys[-1:]), [], 0
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
         for b in batches:
             if b.num_rows:
-                keys = np.frombuffer(b"".join(b.column(2).to_pylist()), np.uint8).reshape(b.num_rows, -1)
-                pending.append((b.column(0).to_numpy(), b.column(1).to_numpy(), keys))
-                size += b.num_rows
-                if size >= _CHUNK:
-                    yield from flush()
+                pending.append(b)
+                size += pc.sum(pc.binary_length(b.column(3))).as_py() // 8
+            if size >= chunk:
+                yield from counted(pa.Table.from_batches(pending), min_words)
+                pending, size = [], 0
         if pending:
-            yield from flush()
-        if last:
-            yield _found(last[0], last[1], last[1], task, last[2])
-
-    kept = texts(docs).where("doc_id IS NOT NULL").mapInArrow(keep, "doc_id bigint, at bigint, key binary")
-    matches = materialized(
-        kept.repartitionByRange("key", "doc_id", "at").sortWithinPartitions("key", "doc_id", "at")
-        .mapInArrow(compare, "doc_id bigint, start bigint, end bigint, task bigint, key binary"),
-        "matches",
+            yield from counted(pa.Table.from_batches(pending), min_words)
+
+    kept = texts(docs).where("doc_id IS NOT NULL").mapInArrow(
+        keep, "doc_id bigint, at bigint, anchor bigint, windows binary"
     )
-    spans = matches.where("task IS NULL").select("doc_id", "start", "end").unionByName(
-        _across_cuts(matches.where("task IS NOT NULL"), min_words)
+    found = materialized(
+        kept.repartitionByRange("anchor", "doc_id", "at").sortWithinPartitions("anchor", "doc_id", "at")
+        .mapInArrow(count, "doc_id bigint, start bigint, end bigint, window bigint"),
+        "repeats",
     )
+    # A window is left at most once by each chunk, so none is frequent here.
+    across = found.where("window IS NOT NULL").withColumn("n", F.count("*").over(Window.partitionBy("window")))
+    spans = found.where("window IS NULL").unionByName(across.where("n > 1").drop("n")).select("doc_id", "start", "end")
     # Spans in order, each joined to the one before it where they touch.
     joined = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
@@ -186,33 +163,6 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def _found(ids, starts, ends, task: int | None = None, keys: np.ndarray | None = None) -> pa.RecordBatch:
-    """Matches, or with a task the suffix at one of its ends."""
-    n = len(ids)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()),
-            pa.array([task] * n, pa.int64()), pa.nulls(n, pa.binary()) if keys is None else _binary(keys),
-        ],
-        ["doc_id", "start", "end", "task", "key"],
-    )
-
-
-def _across_cuts(ends: DataFrame, min_words: int) -> DataFrame:
-    """Matches between the last suffix of each task and the first of the next.
-    There are two rows for each task, so the driver can hold them."""
-    rows = sorted(ends.collect(), key=lambda r: (r["task"], r["key"], r["doc_id"], r["start"]))
-    found = []
-    if rows:
-        keys = np.frombuffer(b"".join(r["key"] for r in rows), np.uint8).reshape(len(rows), -1)
-        for i, (left, right) in enumerate(zip(*_matched(keys[:-1], keys[1:]))):
-            if rows[i]["task"] != rows[i + 1]["task"] and left + right >= min_words:
-                found += [
-                    (r["doc_id"], r["start"] - int(left), r["start"] + int(right)) for r in rows[i : i + 2]
-                ]
-    return ends.sparkSession.createDataFrame(found, "doc_id bigint, start bigint, end bigint")
-
-
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with passages of 50 words or more that repeat in the corpus."""
     return repeated_passages(read_table(spark, folder, "documents"))

@@ -84,23 +84,53 @@ def test_benchmark_overlap_equals_shingle_sets(spark):
     assert decontamination.benchmark_overlap(docs, table.limit(0)).count() == 0
 
 
-def test_repeats_equal_all_windows(spark):
-    rng, size = random.Random(4), repeats.MIN_WORDS
-    passages = [prose(500 + i, n) for i, n in enumerate([49, 50, 51, 70, 300])]
-    texts = {1: None, 2: "", 3: "short", 4: "same " * 120}
-    for i in range(10, 60):
-        texts[i] = " ".join([prose(i, rng.randrange(120)), rng.choice(passages), prose(900 + i, rng.randrange(120))])
+def repeated_words(texts, size=repeats.MIN_WORDS):
+    """(document, word) of every word in a window that stands twice."""
     windows = defaultdict(list)
     for doc_id, text in texts.items():
         words = (text or "").split()
         for at in range(len(words) - size + 1):
             windows[tuple(words[at : at + size])].append((doc_id, at))
-    expected = {(d, w) for found in windows.values() if len(found) > 1 for d, at in found for w in range(at, at + size)}
+    return {(d, w) for found in windows.values() if len(found) > 1 for d, at in found for w in range(at, at + size)}
+
+
+def span_words(rows):
+    return {(r["doc_id"], w) for r in rows for s in r["spans"] for w in range(s["start"], s["end"])}
+
+
+def test_repeats_equal_all_windows(spark):
+    rng = random.Random(4)
+    passages = [prose(500 + i, n) for i, n in enumerate([49, 50, 51, 70, 300])]
+    texts = {1: None, 2: "", 3: "short", 4: "same " * 120}
+    for i in range(10, 60):
+        texts[i] = " ".join([prose(i, rng.randrange(120)), rng.choice(passages), prose(900 + i, rng.randrange(120))])
     got = repeats.repeated_passages(documents(spark, texts)).collect()
-    assert {(r["doc_id"], w) for r in got for s in r["spans"] for w in range(s["start"], s["end"])} == expected
+    assert span_words(got) == repeated_words(texts)
     assert all(r["n_words"] == sum(s["end"] - s["start"] for s in r["spans"]) for r in got)
 
 
+def test_repeats_around_a_common_line_wherever_rows_are_cut(spark):
+    # Pairs share 40 words and then a line that all documents have.
+    line = prose(1, 30)
+    texts = {i: " ".join([prose(1000 + i // 2, 40), line, prose(2000 + i, 60)]) for i in range(300)}
+    texts |= {i: " ".join([prose(3000 + i, 60), line, prose(4000 + i // 2, 40)]) for i in range(300, 600)}
+    small = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+    }
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        got = repeats.repeated_passages(documents(spark, texts), chunk=1).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = repeated_words(texts)
+    assert len(expected) == 600 * 70 and span_words(got) == expected
+
+
 def test_toxicity_learns_and_keeps_to_the_text(spark):
     # Harmless invented words stand for insults.
     rng, rows, labels = random.Random(6), {}, []
