@@ -131,6 +131,18 @@ def test_repeats_around_a_common_line_wherever_rows_are_cut(spark):
     assert len(expected) == 600 * 70 and span_words(got) == expected
 
 
+def test_repeats_between_copies_edited_on_both_sides(spark):
+    # Others share more of one side, so two copies that share both need not sort side by side.
+    rng, texts = random.Random(5), {}
+    for i in range(400):
+        words = prose(i // 40, 150).split()
+        for at in rng.sample(range(150), 4):
+            words[at] = f"edit{i}"
+        texts[i] = " ".join(words)
+    expected = repeated_words(texts)
+    assert span_words(repeats.repeated_passages(documents(spark, texts)).collect()) == expected
+
+
 def test_toxicity_learns_and_keeps_to_the_text(spark):
     # Harmless invented words stand for insults.
     rng, rows, labels = random.Random(6), {}, []
