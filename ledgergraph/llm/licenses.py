@@ -25,6 +25,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgergraph.llm.tables import read_table, texts
 
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    """Notices of a GNU license.  Only its name tells it from others of the same version."""
+    published = "as published by the Free Software Foundation"
+    return (
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"Released under the GNU {name} v{version}.",
+        f"GNU {name} {published}, either version {version} of the License, or (at your option) any later version.",
+        f"GNU {name} {published}, version {version} of the License.",
+        f"GNU {name} version {version} {published}.",
+    )
+
+
+def _bsd(numbers: tuple[str, str, str]) -> tuple[str, str]:
+    """The conditions of the 2-clause and of the 3-clause license, numbered as given."""
+    first, second, third = numbers
+    two = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        f"provided that the following conditions are met: {first} Redistributions of source code must retain the "
+        f"above copyright notice, this list of conditions and the following disclaimer. {second} Redistributions "
+        "in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution."
+    )
+    return two, f"{two} {third} {_NO_ENDORSEMENT}"
+
+
+_NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written permission."
+)
+_BSD_2, _BSD_3 = zip(_bsd(("1.", "2.", "3.")), _bsd(("*", "*", "*")))
+
 #: Customary notices by SPDX identifier.
 NOTICES = {
     "MIT": (
@@ -40,29 +72,21 @@ NOTICES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License.",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Released under the GNU General Public License v3.",
-        "either version 3 of the License, or (at your option) any later version.",
-        "Licensed under the GPL-3.0.",
-    ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "either version 2 of the License, or (at your option) any later version.",
-        "Licensed under the GPL-2.0.",
-    ),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",),
+    "GPL-3.0": (*_gnu("General Public License", "3"), "Licensed under the GPL-3.0."),
+    "GPL-2.0": (*_gnu("General Public License", "2"), "Licensed under the GPL-2.0."),
+    "LGPL-3.0": (*_gnu("Lesser General Public License", "3"), "Licensed under the LGPL-3.0."),
+    "LGPL-2.1": (*_gnu("Lesser General Public License", "2.1"), "Licensed under the LGPL-2.1."),
+    "AGPL-3.0": (*_gnu("Affero General Public License", "3"), "Licensed under the AGPL-3.0."),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, Version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
     "BSD-3-Clause": (
         "Released under the 3-Clause BSD License.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to "
-        "endorse or promote products derived from this software without specific prior written permission.",
+        _NO_ENDORSEMENT,
+        *_BSD_3,
     ),
-    "BSD-2-Clause": ("Released under the 2-Clause BSD License.",),
+    "BSD-2-Clause": ("Released under the 2-Clause BSD License.", *_BSD_2),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -75,7 +99,12 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
-    "CC0-1.0": ("Released under CC0 1.0.", "dedicated to the public domain under CC0 1.0 Universal."),
+    "CC0-1.0": (
+        "Released under CC0 1.0.",
+        "dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+        "neighboring rights to this software to the public domain worldwide.",
+    ),
 }
 #: Words that tell licenses apart, besides all words with a digit.
 NAMES = frozenset(
@@ -85,9 +114,11 @@ NAMES = frozenset(
 #: Share of a notice's words that may differ from the text.
 MAX_DIFFERENCE = 0.2
 
-_CUE = re.compile(r"[Ll]icen[sc]|LICEN[SC]|[Cc]opyright|COPYRIGHT|[Pp]ermission|PERMISSION|public domain")
+_CUE = re.compile(r"[Ll]icen[sc]|LICEN[SC]|[Cc]opyright|COPYRIGHT|[Pp]ermission|PERMISSION|public domain|CC0|GPL|Redistribution and use")
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 _BLOCK_CHARS = 400
+#: Lists of conditions are longer than other notices.
+_CONDITIONS_CHARS = 1000
 
 SCHEMA = (
     "doc_id bigint, license string, start bigint, end bigint, bytes_saved bigint, "
@@ -134,24 +165,37 @@ def _differences(notice: list[str], words: list[str]) -> tuple[int, int, list[st
     return start, end, changes
 
 
-def find_notices(text: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
-    """(license, start, end, bytes saved, differences) for each notice, in order."""
-    free = 0
-    for cue in _CUE.finditer(text):
+def _confirmed(text: str, start: int, end: int, at_start: bool = False) -> tuple[str, int, int, int, list[str]] | None:
+    """The notice between two places whose license saves most bytes; ``at_start`` takes only one that begins there."""
+    block = text[start:end]
+    found = [(m[0].lower(), *m.span()) for m in _WORD.finditer(block)]
+    words = [w for w, _, _ in found]
+    for saved, name in ranked_licenses(block):
+        fits = [_differences([w.lower() for w in _WORD.findall(n)], words) for n in NOTICES[name]]
+        if fits := [d for d in fits if d and not (at_start and d[0])]:
+            first, last, changes = min(fits, key=lambda d: (len(d[2]), d[0] - d[1]))
+            return name, start + found[first][1], start + found[last - 1][2], saved, changes
+    return None
+
+
+def find_notices(text: str, free: int = 0, stop: int | None = None) -> Iterator[tuple[str, int, int, int, list[str]]]:
+    """(license, start, end, bytes saved, differences) for each notice between two places, in order."""
+    stop = len(text) if stop is None else stop
+    for cue in _CUE.finditer(text, free, stop):
         if cue.start() < free:
             continue
-        # The notice may begin before the cue, at most from the start of its line.
-        start = max(free, text.rfind("\n", free, cue.start()) + 1, cue.start() - _BLOCK_CHARS)
-        block = text[start : cue.end() + _BLOCK_CHARS]
-        found = [(m[0].lower(), *m.span()) for m in _WORD.finditer(block)]
-        words = [w for w, _, _ in found]
-        for saved, name in ranked_licenses(block):
-            fits = [d for n in NOTICES[name] if (d := _differences([w.lower() for w in _WORD.findall(n)], words))]
-            if fits:
-                first, last, changes = min(fits, key=lambda d: (len(d[2]), d[0] - d[1]))
-                free = start + found[last - 1][2]
-                yield name, start + found[first][1], free, saved, changes
-                break
+        # The notice may begin before the cue, at most from the start of the line before.
+        line = max(free, text.rfind("\n", free, cue.start()))
+        start = max(free, text.rfind("\n", free, line) + 1, cue.start() - _BLOCK_CHARS)
+        chars = _CONDITIONS_CHARS if cue[0].startswith("Redistribution") else _BLOCK_CHARS
+        if notice := _confirmed(text, start, min(cue.end() + chars, stop)):
+            # It may go on after the block.
+            begin = notice[1]
+            whole = _confirmed(text, begin, min(begin + _CONDITIONS_CHARS, stop), at_start=True)
+            if whole and whole[2] > notice[2]:
+                notice = whole
+            yield notice
+            free = notice[2]
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

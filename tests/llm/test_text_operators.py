@@ -157,6 +157,25 @@ def test_license_notices(text, expected):
     assert all(re.match(r"\w", text[start:]) for _, start, _, _, _ in found)
 
 
+ALL_NOTICES = [(name, notice) for name, notices in licenses.NOTICES.items() for notice in notices]
+
+
+@pytest.mark.parametrize("name, notice", ALL_NOTICES)
+def test_every_notice_is_found_alone(name, notice):
+    assert [f[0] for f in licenses.find_notices(notice)] == [name]
+
+
+@pytest.mark.parametrize("name, spdx", [("Affero General", "AGPL-3.0"), ("Lesser General", "LGPL-3.0"), ("General", "GPL-3.0")])
+def test_file_headers_name_their_license(name, spdx):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public{}"
+        "License as published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) "
+        "any later version.\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."
+    )
+    for gap in " ", "\n", "\n# ":
+        assert [f[0] for f in licenses.find_notices(header.format(name, gap))] == [spdx]
+
+
 def test_license_rows_keep_ids_and_places(spark):
     docs = documents(spark, {1: None, 2: "x " * 500 + "Released under the MIT License. " + "y " * 500, 3: ""})
     (row,) = licenses.license_notices(docs).collect()
