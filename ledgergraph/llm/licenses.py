@@ -189,11 +189,12 @@ def find_notices(text: str, free: int = 0, stop: int | None = None) -> Iterator[
         start = max(free, text.rfind("\n", free, line) + 1, cue.start() - _BLOCK_CHARS)
         chars = _CONDITIONS_CHARS if cue[0].startswith("Redistribution") else _BLOCK_CHARS
         if notice := _confirmed(text, start, min(cue.end() + chars, stop)):
-            # It may go on after the block.
+            # It may go on after the block, and another one may stand before it.
             begin = notice[1]
             whole = _confirmed(text, begin, min(begin + _CONDITIONS_CHARS, stop), at_start=True)
             if whole and whole[2] > notice[2]:
                 notice = whole
+            yield from find_notices(text, start, begin)
             yield notice
             free = notice[2]
 

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -165,6 +166,14 @@ def test_every_notice_is_found_alone(name, notice):
     assert [f[0] for f in licenses.find_notices(notice)] == [name]
 
 
+def test_both_notices_of_every_pair_are_found():
+    for (a, first), (b, second) in product(ALL_NOTICES, ALL_NOTICES):
+        # The two conditions and the third one after them are the 3-clause license.
+        expected = [b] if first.startswith("Redistribution") and second.startswith("Neither") else [a, b]
+        if a != b:
+            assert [f[0] for f in licenses.find_notices(f"{first}\n{second}")] == expected, (first, second)
+
+
 @pytest.mark.parametrize("name, spdx", [("Affero General", "AGPL-3.0"), ("Lesser General", "LGPL-3.0"), ("General", "GPL-3.0")])
 def test_file_headers_name_their_license(name, spdx):
     header = (
