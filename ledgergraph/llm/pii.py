@@ -1,7 +1,7 @@
 """Personal data in text: proposed by patterns, confirmed by checksums, scored by context.
 
 Patterns propose spans.  Validators confirm them: Luhn for payment cards,
-mod-97 for IBANs, value ranges for IP addresses and digit counts for phone
+length and mod-97 for IBANs, value ranges for IP addresses and digit counts for phone
 numbers; a span that fails is dropped.  Words near a confirmed span that
 name its kind raise its score.
 
@@ -35,9 +35,23 @@ _EMAIL_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b")
+#: The longest run that may hold an IBAN, from each place where one may start.
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b))")
 _DIGIT = re.compile(r"[0-9]")
 
+#: Characters of an IBAN by country, without spaces.
+IBAN_CHARS = {
+    country: chars
+    for chars, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+        32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 #: Words that name a kind when they stand near a span.
 CONTEXT_WORDS = {
     "email": ("mail", "contact", "write to", "@"),
@@ -64,6 +78,17 @@ def iban_valid(text: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def iban_end(run: str) -> int:
+    """Where the IBAN at the start of ``run`` ends, or 0.  Capitals and numbers may
+    follow it, so every word end is tried that suits the country, the last first."""
+    for end in range(len(run), 14, -1):
+        if run[end : end + 1] in ("", " ") and run[end - 1] != " ":
+            chars = end - run.count(" ", 0, end)
+            if chars == IBAN_CHARS.get(run[:2], chars) and iban_valid(run[:end]):
+                return end
+    return 0
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     free = 0
     for m in _EMAIL_DOMAIN.finditer(text):
@@ -94,9 +119,11 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 10 <= sum(map(str.isdigit, m[0])) <= 15:
                 yield "phone", *m.span()
+    free = 0
     for m in _IBAN.finditer(text):
-        if iban_valid(m[0]):
-            yield "iban", *m.span()
+        if m.start() >= free and (end := iban_end(m[1])):
+            free = m.start() + end
+            yield "iban", m.start(), free
 
 
 def find_spans(text: str) -> list[dict]:

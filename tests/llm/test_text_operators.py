@@ -74,6 +74,22 @@ def test_checksums_context_and_redaction():
     assert pii.find_spans(text.replace("32,", "33,").replace("1111", "1112")) == []
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        # Published example numbers, not real accounts; XX stands for a country without a known length.
+        ("DE89 3704 0044 0532 0130 00 BIC COBADEFF", "<IBAN> BIC COBADEFF"),
+        ("DE89370400440532013000 EUR 250", "<IBAN> EUR 250"),
+        ("REF AB12 DE89 3704 0044 0532 0130 00 12", "REF AB12 <IBAN> 12"),
+        ("DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32 OK", "<IBAN> <IBAN> OK"),
+        ("XX46 3704 0044 0532 0130 00 EUR", "<IBAN> EUR"),
+        ("DE88 3704 0044 0532 0130 00 EUR", "DE88 3704 0044 0532 0130 00 EUR"),
+    ],
+)
+def test_account_numbers_before_capitals_and_numbers(text, expected):
+    assert pii.redact_text(text) == expected
+
+
 def test_long_runs_of_zeros_in_an_address_part():
     text = f"1.2.3.{'0' * 5000}4 and 1.2.3.{'0' * 5000}256"
     assert [(s["kind"], s["end"]) for s in pii.find_spans(text)] == [("ip", 5007)]
