@@ -184,8 +184,8 @@ def test_every_notice_is_found_alone(name, notice):
 
 def test_both_notices_of_every_pair_are_found():
     for (a, first), (b, second) in product(ALL_NOTICES, ALL_NOTICES):
-        # The two conditions and the third one after them are the 3-clause license.
-        expected = [b] if first.startswith("Redistribution") and second.startswith("Neither") else [a, b]
+        # Two conditions without numbers and the third one after them are the 3-clause license.
+        expected = [b] if "met: *" in first and second.startswith("Neither") else [a, b]
         if a != b:
             assert [f[0] for f in licenses.find_notices(f"{first}\n{second}")] == expected, (first, second)
 
