@@ -30,7 +30,7 @@ import math
 import re
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergraph.operators.joins import split_hot_join
@@ -189,7 +189,8 @@ def star_forest(
                 )
         kind, star = ("large", _large_star) if kind == "small" else ("small", _small_star)
         out = f"{work_dir}/step-{step:05d}-{kind}"
-        quiet = 0 if _write_step(star(stored(current), hot), out) else quiet + 1
+        star(stored(current), hot).write.mode("overwrite").parquet(out)
+        quiet = 0 if _moved_any(spark, out) else quiet + 1
         written_here.append(out)
         # Keep the current and the previous step; drop older ones this run wrote.
         while len(written_here) > 2:
@@ -199,18 +200,17 @@ def star_forest(
     return stored(current)
 
 
-def _write_step(edges: DataFrame, path: str) -> bool:
-    """Write the edges of a step; whether it moved any is seen on the way."""
-    seen = Observation()
-    edges.observe(seen, F.max("changed").alias("changed")).write.mode("overwrite").parquet(path)
-    return bool(seen.get["changed"])
+def _moved_any(spark, path: str) -> bool:
+    """Whether a stored step moved an edge.  Files without a moved edge are
+    passed over by their column statistics."""
+    return spark.read.parquet(path).where("changed").limit(1).count() > 0
 
 
 def _quiet_steps(spark, paths: list[str]) -> int:
     """How many of the stored steps, from the last one back, moved no edge."""
     quiet = 0
     for path in reversed(paths):
-        if spark.read.parquet(path).where("changed").limit(1).count():
+        if _moved_any(spark, path):
             break
         quiet += 1
     return quiet

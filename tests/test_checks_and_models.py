@@ -43,6 +43,7 @@ def test_inferred_schema_covers_declared_fields(spark):
 
 
 def test_classifier_held_out_quality_and_determinism(spark, scratch_dir):
+    cluster_addresses(spark, FOLDER)  # scoring must work in a session that ran other jobs
     first = coinjoin.coinjoin_classifier(spark, FOLDER, f"{scratch_dir}/m1")
     metrics = json.loads(read_marker(spark, f"{scratch_dir}/m1/metrics.json"))
     assert metrics["holdout_accuracy"] >= 0.9
