@@ -3,7 +3,7 @@ coins are from a mixer, and chains of payments that split off small sums."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergraph.operators.clusters import transaction_anchors
@@ -50,6 +50,48 @@ def cluster_balances(outputs: DataFrame, inputs: DataFrame, clusters: DataFrame)
     )
 
 
+def entity_statements(
+    transactions: DataFrame, resolved_inputs: DataFrame, outputs: DataFrame, clusters: DataFrame, work_dir: str | None = None
+) -> DataFrame:
+    """Each cluster's account: every payment it took part in, with money in,
+    money out and the balance after it.
+
+    An output is spent once, by the first transaction in chain order that
+    points to it.  A cluster may take part in a large share of all payments.
+    Its balance is therefore summed up within each height first, and then over
+    the heights, so that no task sorts all its payments."""
+    spark = transactions.sparkSession
+    work_dir = work_dir or new_work_dir(spark, "statements")
+    order = transactions.select("txid", "height", "tx_index", "time")
+    none, value = F.lit(0).cast("bigint"), F.coalesce("value_sat", F.lit(0)).cast("bigint")
+    named = F.col("address").isNotNull()
+    received = outputs.where(named).select("txid", "address", value.alias("received"), none.alias("spent"))
+    # Every input counts as taking part, but only the first spend of an output moves money.
+    spends = resolved_inputs.where((F.col("status") == "resolved") & named).join(order.select("txid", "tx_index"), "txid")
+    first = F.row_number().over(Window.partitionBy("prev_txid", "prev_n").orderBy("height", "tx_index", "input_index")) == 1
+    spends = spends.select("txid", "address", none.alias("received"), F.when(first, value).otherwise(none).alias("spent"))
+    moves = received.unionByName(spends).groupBy("txid", "address").agg(
+        F.sum("received").alias("received"), F.sum("spent").alias("spent")
+    )
+    moves.write.parquet(f"{work_dir}/moves")
+    owned = attach_per_key(spark.read.parquet(f"{work_dir}/moves"), "address", clusters.select("id", "component"), "id")
+    lines = owned.where(F.col("component").isNotNull()).groupBy("component", "txid").agg(
+        F.sum("received").alias("received_sat"), F.sum("spent").alias("spent_sat")
+    )
+    lines.join(order, "txid").write.parquet(f"{work_dir}/lines")
+    lines = spark.read.parquet(f"{work_dir}/lines")
+    change = F.col("received_sat") - F.col("spent_sat")
+    so_far = Window.partitionBy("component").orderBy("height").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy("component", "height").agg(F.sum(change).alias("change")).select(
+        "component", "height", F.coalesce(F.sum("change").over(so_far), none).alias("before")
+    )
+    here = Window.partitionBy("component", "height").orderBy("tx_index").rowsBetween(Window.unboundedPreceding, 0)
+    return lines.withColumn("here", F.sum(change).over(here)).join(before, ["component", "height"]).select(
+        "component", "txid", "height", "time", "received_sat", "spent_sat",
+        (F.col("before") + F.col("here")).alias("balance_sat"),
+    )
+
+
 def payment_flows(outputs: DataFrame, resolved_inputs: DataFrame, clusters: DataFrame) -> DataFrame:
     """Money that moved from each cluster (``payer``) to every other cluster
     or never-spent address (``payee``); change back to the payer is left out.

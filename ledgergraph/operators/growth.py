@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgergraph.operators.graph import star_forest
-from ledgergraph.operators.joins import attach_per_key
+from ledgergraph.operators.merging import merges
 from ledgergraph.session import new_work_dir
 
 
@@ -36,42 +35,30 @@ def dated_links(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 def cluster_growth(links: DataFrame, ends: list[int], work_dir: str | None = None) -> DataFrame:
     """Addresses, clusters and the largest cluster up to each height in ``ends``.
 
-    Each step adds only its own links, between the clusters of the step
-    before, so that every link is worked on once however many heights are
-    asked for."""
+    The links are gone through once, for any number of heights: each joins two
+    clusters or none, so the clusters up to a height are its addresses less
+    the joins up to it."""
     spark = links.sparkSession
     work_dir = work_dir or new_work_dir(spark, "growth")
     links.write.parquet(f"{work_dir}/links")
     links = spark.read.parquet(f"{work_dir}/links")
-    born = links.groupBy(F.col("src").alias("id")).agg(F.min("since").alias("since"))
-    born.write.parquet(f"{work_dir}/born")
-    born = spark.read.parquet(f"{work_dir}/born")
-    labels = spark.createDataFrame([], "id string, component string")
-    steps, before = [], None
-    for height in ends:
-        new = F.col("since") <= height
-        if before is not None:
-            new &= F.col("since") > before
-        known = labels.unionByName(born.where(new).select("id", F.col("id").alias("component")))
-        fresh = links.where(new & (F.col("src") != F.col("dst"))).select("src", "dst")
-        for side in ("src", "dst") if before is not None else ():
-            fresh = attach_per_key(fresh, side, known, "id").drop(side).withColumnRenamed("component", side)
-        forest = star_forest(fresh)
-        path = f"{work_dir}/labels-{height}"
-        attach_per_key(known, "component", forest, "u").select(
-            "id", F.coalesce("v", "component").alias("component")
-        ).write.parquet(path)
-        labels, before = spark.read.parquet(path), height
-        sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-        steps.append(
-            sizes.agg(
-                F.lit(height).cast("bigint").alias("height_to"),
-                F.coalesce(F.sum("size"), F.lit(0)).alias("n_addresses"),
-                F.count(F.lit(1)).alias("n_clusters"),
-                F.coalesce(F.max("size"), F.lit(0)).alias("largest_cluster"),
-            )
-        )
-    result = steps[0]
-    for step in steps[1:]:
-        result = result.unionByName(step)
-    return result
+    born = links.groupBy(F.col("src").alias("id")).agg(F.min("since").alias("at"))
+    joined = merges(links.select(
+        F.concat_ws(" ", "src", "dst").alias("event"), F.col("since").alias("at"), F.lit(0).cast("bigint").alias("position"), "src", "dst"
+    ), work_dir=f"{work_dir}/merges")
+    none = F.lit(0).cast("bigint")
+    changes = born.select("at", F.lit(1).alias("new"), none.alias("fewer"), F.lit(1).cast("bigint").alias("largest"))
+    changes = changes.unionByName(joined.select("at", none.alias("new"), (F.col("n_merged") - 1).alias("fewer"), F.col("n_addresses").alias("largest")))
+    steps = spark.createDataFrame([(h,) for h in ends], "height_to bigint")
+    # Changes are summed up by step first; only the few steps are then added up in order.
+    first = F.element_at(F.filter(F.array_sort(F.lit(sorted(ends)).cast("array<bigint>")), lambda h: h >= F.col("at")), 1)
+    per_step = changes.where(F.col("at") <= max(ends)).groupBy(first.alias("step")).agg(
+        F.sum("new").alias("new"), F.sum("fewer").alias("fewer"), F.max("largest").alias("largest")
+    )
+    upto = Window.orderBy("height_to")
+    return steps.join(per_step, F.col("height_to") == F.col("step"), "left").select(
+        "height_to",
+        F.coalesce(F.sum("new").over(upto), none).alias("n_addresses"),
+        F.coalesce(F.sum(F.col("new") - F.col("fewer")).over(upto), none).alias("n_clusters"),
+        F.coalesce(F.max("largest").over(upto), none).alias("largest_cluster"),
+    )

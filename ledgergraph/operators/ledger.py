@@ -153,9 +153,11 @@ RESOLVED_COLUMNS = [
 ]
 
 
-def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+def resolve_inputs(inputs: DataFrame, outputs: DataFrame, dated: bool = False) -> DataFrame:
     """Attach to every input the value and address of the output it spends,
     with ``status`` 'coinbase', 'missing', 'no_address' or 'resolved'.
+    If ``dated``, ``since`` is the height from which on both the input and the
+    output it spends exist.
 
     Coinbase inputs carry no pointer and are routed around the join: all of
     them would otherwise share one null key and land in a single task.  The
@@ -166,11 +168,13 @@ def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("value_sat"),
         F.lit(None).cast("string").alias("address"),
         F.lit("coinbase").alias("status"),
+        F.col("height").alias("since"),
     )
     spending = inputs.where(~is_coinbase)
     outs = outputs.select(
         F.col("txid").alias("__out_txid"),
         F.col("n").alias("__out_n"),
+        F.col("height").alias("__out_height"),
         "value_sat",
         "address",
     )
@@ -184,8 +188,9 @@ def resolve_inputs(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
         .when(F.col("address").isNull(), F.lit("no_address"))
         .otherwise(F.lit("resolved"))
     )
-    resolved = joined.select(*inputs.columns, "value_sat", "address", status.alias("status"))
-    return coinbase.unionByName(resolved).select(*RESOLVED_COLUMNS)
+    since = F.greatest(inputs["height"], F.col("__out_height"))
+    resolved = joined.select(*inputs.columns, "value_sat", "address", status.alias("status"), since.alias("since"))
+    return coinbase.unionByName(resolved).select(*RESOLVED_COLUMNS, *(["since"] if dated else []))
 
 
 def duplicate_values(transactions: DataFrame, key: str = "txid") -> DataFrame:

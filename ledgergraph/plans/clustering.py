@@ -25,11 +25,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def resolved_inputs_of(transactions: DataFrame, outputs_from: DataFrame | None = None) -> DataFrame:
+def resolved_inputs_of(
+    transactions: DataFrame, outputs_from: DataFrame | None = None, dated: bool = False
+) -> DataFrame:
     """Inputs of ``transactions`` resolved against the outputs of
     ``outputs_from`` (default: the same transactions)."""
     outputs_from = transactions if outputs_from is None else outputs_from
-    return resolve_inputs(explode_inputs(transactions), explode_outputs(outputs_from))
+    return resolve_inputs(explode_inputs(transactions), explode_outputs(outputs_from), dated)
 
 
 def clusters_from_resolved(
@@ -61,14 +63,15 @@ def cluster_transactions(
 ) -> DataFrame:
     """Cluster the addresses spent by ``transactions``.
 
-    Refuses to start when a txid repeats.  Resolved inputs are written once
-    and shared by the vertex and edge steps; the clusters table is
+    Refuses to start when a txid repeats.  Resolved inputs are written once,
+    as ``resolved_inputs`` in ``work_dir``, and shared by the vertex and edge
+    steps and by callers that need them, too; the clusters table is
     overwritten, so a rerun leaves one row per address."""
     spark = transactions.sparkSession
     work_dir = work_dir or new_work_dir(spark, "clustering")
     assert_unique_txids(transactions)
     resolved = materialize(
-        resolved_inputs_of(transactions, outputs_from), f"{work_dir}/resolved_inputs"
+        resolved_inputs_of(transactions, outputs_from, dated=True), f"{work_dir}/resolved_inputs"
     )
     clusters = clusters_from_resolved(
         resolved,
@@ -82,6 +85,14 @@ def cluster_transactions(
     return spark.read.parquet(clusters_path)
 
 
+def clusters_and_inputs(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clusters of ``transactions`` with the resolved inputs they rest on."""
+    spark = transactions.sparkSession
+    work_dir = new_work_dir(spark, "clustering")
+    clusters = cluster_transactions(transactions, work_dir=work_dir)
+    return clusters, spark.read.parquet(f"{work_dir}/resolved_inputs")
+
+
 def cluster_addresses(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Clusters of addresses spent together (``id``, ``component``)."""
     return cluster_transactions(block_transactions(spark, folder), **options)

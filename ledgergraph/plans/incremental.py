@@ -1,4 +1,4 @@
-"""Keeping clusters and transactions current as new blocks land.
+"""Keeping clusters and transactions current as new blocks land and old ones are replaced.
 
 ``update_clusters`` brings a clustering up to date without recomputing it:
 only components touched by new links are relabelled.  New links are mapped
@@ -6,9 +6,12 @@ onto the current component labels, components are computed over that small
 label graph, and the (usually small) relabelling is joined onto the stored
 clusters.
 
-Everything an update stores (transactions, anchors, missing inputs, applied
+``undo_blocks`` takes the newest blocks back out.  Only clusters that rest on
+a payment in them, or on one of their outputs, are built again.
+
+Everything that a change stores (transactions, links, missing inputs, applied
 landings and clusters) goes to folders of its own version, which count only
-once a small pointer file names that version.  An update that stops midway
+once a small pointer file names that version.  A change that stops midway
 leaves the state as it was, and the next one starts afresh.
 """
 
@@ -26,6 +29,7 @@ from ledgergraph.operators.ledger import (
     assert_unique_txids,
     explode_inputs,
     explode_outputs,
+    non_empty_blocks,
     resolve_inputs,
 )
 from ledgergraph.plans.clustering import cluster_transactions, materialize
@@ -36,7 +40,7 @@ from ledgergraph.plans.ingest import (
     read_transactions_table,
     write_transactions_table,
 )
-from ledgergraph.schema import TRANSACTION_COLUMNS
+from ledgergraph.schema import INPUT_COLUMNS, TRANSACTION_COLUMNS
 from ledgergraph.session import new_work_dir, path_exists, read_marker, write_marker
 from ledgergraph.sources.landing import parse_landings
 from ledgergraph.sources.tables import read_known_duplicates, read_table
@@ -45,7 +49,13 @@ _LANDING_KEY = ["path", "landed_at"]
 
 
 class ClusterState:
-    """Folder layout of a maintained clustering: ``<table>/version=<n>``."""
+    """Folder layout of a maintained clustering: ``<table>/version=<n>``.
+
+    Undoing blocks doesn't rewrite the growing tables.  It stores the height
+    from which on all rows of earlier versions no longer count."""
+
+    #: The height at which a row of a growing table came about.
+    HEIGHTS = {"transactions": "height", "links": "since", "applied": "height"}
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -58,9 +68,17 @@ class ClusterState:
         return int(read_marker(spark, self.pointer))
 
     def all_versions(self, spark: SparkSession, table: str) -> DataFrame:
-        """A table that grows: the rows of every version up to the current one."""
-        stored = spark.read.parquet(f"{self.root}/{table}")
-        return stored.where(F.col("version") <= self.current_version(spark)).drop("version")
+        """A table that grows: the rows of every version up to the current one,
+        without those that a later version undid."""
+        upto = F.col("version") <= self.current_version(spark)
+        rows = spark.read.parquet(f"{self.root}/{table}").where(upto)
+        for undone in spark.read.parquet(f"{self.root}/undone").where(upto).collect():
+            old = (F.col("version") < undone["version"]) & (F.col(self.HEIGHTS[table]) >= undone["first_height"])
+            rows = rows.where(~F.coalesce(old, F.lit(False)))
+        return rows.drop("version")
+
+    def transactions(self, spark: SparkSession) -> DataFrame:
+        return self.all_versions(spark, "transactions").select(*TRANSACTION_COLUMNS)
 
     def current(self, spark: SparkSession, table: str) -> DataFrame:
         """A table that each version replaces."""
@@ -69,10 +87,28 @@ class ClusterState:
     def clusters(self, spark: SparkSession) -> DataFrame:
         return self.current(spark, "clusters")
 
+    def write(self, spark: SparkSession, table: str, version: int, rows: DataFrame | list, schema: str | None = None) -> None:
+        """Store one version's part of a table, over what a stopped change left there."""
+        rows = spark.createDataFrame(rows, schema) if schema else rows
+        rows.write.mode("overwrite").parquet(self.path(table, version))
+
+
+_APPLIED = "path string, landed_at timestamp, height bigint"
+_UNDONE = "first_height bigint"
+
+
+def _links(resolved: DataFrame) -> DataFrame:
+    """Inputs with the address they spend from, which is what clusters rest on."""
+    return resolved.where(F.col("status") == "resolved").drop("status", "value_sat")
+
+
+def _missing(resolved: DataFrame) -> DataFrame:
+    return resolved.where(F.col("status") == "missing").select(*INPUT_COLUMNS)
+
 
 def init_cluster_state(transactions: DataFrame, root: str) -> DataFrame:
-    """Cluster ``transactions`` from scratch and keep what later updates need:
-    the transactions, unresolved inputs, anchors and version 0 of the clusters."""
+    """Cluster ``transactions`` from scratch and keep what later changes need:
+    the transactions, links, unresolved inputs and version 0 of the clusters."""
     spark = transactions.sparkSession
     state = ClusterState(root)
     write_transactions_table(transactions, state.path("transactions", 0))
@@ -80,9 +116,10 @@ def init_cluster_state(transactions: DataFrame, root: str) -> DataFrame:
     work = f"{state.root}/runs/{uuid.uuid4().hex}"
     clusters = cluster_transactions(tx, work_dir=work, clusters_path=state.path("clusters", 0))
     resolved = spark.read.parquet(f"{work}/resolved_inputs")
-    materialize(resolved.where(F.col("status") == "missing"), state.path("missing", 0))
-    materialize(C.transaction_anchors(resolved), state.path("anchors", 0))
-    materialize(spark.createDataFrame([], "path string, landed_at timestamp"), state.path("applied", 0))
+    state.write(spark, "missing", 0, _missing(resolved))
+    state.write(spark, "links", 0, _links(resolved))
+    state.write(spark, "applied", 0, [], _APPLIED)
+    state.write(spark, "undone", 0, [], _UNDONE)
     write_marker(spark, state.pointer, "0")
     return clusters
 
@@ -102,7 +139,7 @@ def update_clusters(spark: SparkSession, root: str, block_files: DataFrame, know
     version = state.current_version(spark) + 1
     old_clusters = state.clusters(spark)
     landings = block_files.join(state.all_versions(spark, "applied"), _LANDING_KEY, "left_anti")
-    old_tx = state.all_versions(spark, "transactions").select(*TRANSACTION_COLUMNS)
+    old_tx = state.transactions(spark)
 
     new_tx = narrow_transactions(parse_landings(landings), known_duplicates)
     seen = old_tx.select("block_hash", "height").distinct()
@@ -113,21 +150,16 @@ def update_clusters(spark: SparkSession, root: str, block_files: DataFrame, know
 
     new_outputs = explode_outputs(new_tx)
     all_outputs = explode_outputs(old_tx).unionByName(new_outputs)
-    resolved_new = resolve_inputs(explode_inputs(new_tx), all_outputs)
+    resolved_new = resolve_inputs(explode_inputs(new_tx), all_outputs, dated=True)
     # Inputs that pointed nowhere may now find their output among the new blocks.
     old_missing = state.current(spark, "missing")
-    retried = resolve_inputs(old_missing.select(*explode_inputs(new_tx).columns), new_outputs)
+    retried = materialize(resolve_inputs(old_missing, new_outputs, dated=True), f"{work}/retried")
     resolved_new = materialize(resolved_new.unionByName(retried), f"{work}/resolved_inputs")
 
-    # Links: every transaction with new resolved inputs joins them to its old
-    # anchor (which already holds its old inputs' component) and to each other.
-    touched = resolved_new.select("txid").distinct()
-    old_anchors = state.all_versions(spark, "anchors").join(touched, "txid")
-    anchor_rows = old_anchors.select(
-        "txid", F.lit(-1).cast("bigint").alias("input_index"), F.col("anchor").alias("address"),
-        F.lit("resolved").alias("status"),
-    )
-    link_rows = resolved_new.select("txid", "input_index", "address", "status").unionByName(anchor_rows)
+    # Old transactions whose missing inputs were found join them to their other inputs.
+    found = retried.where(F.col("status") != "missing").select("txid").distinct()
+    old_links = state.all_versions(spark, "links").join(broadcast_if_small(found), "txid", "left_semi")
+    link_rows = _links(resolved_new).unionByName(old_links).withColumn("status", F.lit("resolved"))
     edges = C.cospend_edges(link_rows)
     new_vertices = C.address_vertices(resolved_new)
 
@@ -153,23 +185,70 @@ def update_clusters(spark: SparkSession, root: str, block_files: DataFrame, know
     ).select("id", F.coalesce("component", "id").alias("component"))
     materialize(relabelled.unionByName(fresh), state.path("clusters", version))
 
-    # Keep what the next update needs, then switch to this version in one step.
+    # Keep what the next change needs, then switch to this version in one step.
     write_transactions_table(new_tx, state.path("transactions", version))
-    anchors = C.transaction_anchors(resolved_new).unionByName(old_anchors)
-    materialize(anchors.groupBy("txid").agg(F.min("anchor").alias("anchor")), state.path("anchors", version))
-    found = retried.where(F.col("status") != "missing").select("txid", "input_index")
-    new_missing = resolved_new.where(F.col("status") == "missing").join(
-        old_missing.select("txid", "input_index"), ["txid", "input_index"], "left_anti"
-    )
-    materialize(
-        old_missing.join(found, ["txid", "input_index"], "left_anti").unionByName(new_missing),
-        state.path("missing", version),
-    )
-    materialize(landings.select(*_LANDING_KEY), state.path("applied", version))
+    state.write(spark, "links", version, _links(resolved_new))
+    state.write(spark, "missing", version, _missing(resolved_new))
+    applied = landings.select(*_LANDING_KEY, F.get_json_object("body", "$.height").try_cast("bigint").alias("height"))
+    state.write(spark, "applied", version, applied)
+    state.write(spark, "undone", version, [], _UNDONE)
+    write_marker(spark, state.pointer, str(version))
+    return state.clusters(spark)
+
+
+def undo_blocks(spark: SparkSession, root: str, first_height: int) -> DataFrame:
+    """Take all blocks from ``first_height`` on out of the state at ``root``.
+
+    The clusters then equal those of the remaining transactions alone: they
+    may split, take another label or disappear.  Clusters that no replaced
+    block touches keep their rows.  Blocks taken back may be applied again,
+    and taking them back twice changes nothing more."""
+    state = ClusterState(root)
+    version = state.current_version(spark) + 1
+    clusters, links = state.clusters(spark), state.all_versions(spark, "links")
+    if state.transactions(spark).where(F.col("height") >= first_height).isEmpty():
+        return clusters
+    work = f"{state.root}/runs/{uuid.uuid4().hex}"
+    stays = F.col("since") < first_height
+    gone = links.where(~stays).select(F.col("address").alias("id")).distinct()
+    touched = materialize(clusters.join(gone, "id", "left_semi").select("component").distinct(), f"{work}/touched")
+    touched = broadcast_if_small(touched)
+    members = clusters.join(touched, "component", "left_semi").select(F.col("id").alias("address"))
+    left = links.where(stays).join(members, "address", "left_semi").withColumn("status", F.lit("resolved"))
+    left = materialize(left, f"{work}/links")
+    rebuilt = connected_components(C.address_vertices(left), C.cospend_edges(left))
+    untouched = clusters.join(touched, "component", "left_anti").select("id", "component")
+    state.write(spark, "clusters", version, untouched.unionByName(rebuilt))
+
+    # Inputs that stay but spent an output of a replaced block now point nowhere.
+    earlier = F.col("height") < first_height
+    lost = links.where(~stays & earlier).select(*INPUT_COLUMNS)
+    state.write(spark, "missing", version, state.current(spark, "missing").where(earlier).unionByName(lost))
+    write_transactions_table(state.transactions(spark).limit(0), state.path("transactions", version))
+    state.write(spark, "links", version, links.limit(0))
+    state.write(spark, "applied", version, [], _APPLIED)
+    state.write(spark, "undone", version, [(first_height,)], _UNDONE)
     write_marker(spark, state.pointer, str(version))
     return state.clusters(spark)
 
 
+def undo_replaced_blocks(
+    spark: SparkSession, folder: str, first_height: int | None = None, state_root: str | None = None
+) -> DataFrame:
+    """Cluster the stored blocks and the landed block files, then take back all
+    blocks from ``first_height`` on: by default the later half of the heights
+    that landed as files.  Returns the clusters afterwards."""
+    root = state_root or new_work_dir(spark, "cluster-state")
+    clusters = update_clusters_incremental(spark, folder, root)
+    if first_height is None:
+        landed = non_empty_blocks(parse_landings(read_table(spark, folder, "block_files")))
+        lo, hi = landed.agg(F.min("height"), F.max("height")).first()
+        if lo is None:
+            return clusters
+        first_height = (lo + hi + 1) // 2
+    return undo_blocks(spark, root, first_height)
+
+
 def update_clusters_incremental(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Cluster the stored blocks, then bring the clusters up to date with the
     landed block files."""

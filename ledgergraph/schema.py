@@ -95,6 +95,9 @@ TRANSACTION_COLUMNS = [
     "txid", "raw_txid", "height", "tx_index", "block_hash", "time", "n_tx", "vin", "vout",
 ]
 
+#: Columns of the inputs table, in order.
+INPUT_COLUMNS = ["txid", "input_index", "height", "time", "n_tx", "coinbase", "prev_txid", "prev_n"]
+
 #: Columns of the flat relational transaction row, in order.
 FLAT_COLUMNS = [
     "txid", "height", "time", "n_tx", "vin_coinbase", "vin_txid", "vin_vout",
