@@ -3,6 +3,8 @@ inference and the one-document-per-file block archive."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,10 +13,10 @@ from ledgergraph.operators.ledger import non_empty_blocks
 from ledgergraph.schema import BLOCK
 from ledgergraph.session import new_work_dir
 from ledgergraph.sources.landing import (
+    classify_landings,
     latest_landings,
     parse_landings,
     quarantine,
-    write_landings_as_files,
 )
 from ledgergraph.sources.store import write_block_archive as archive_blocks
 from ledgergraph.sources.tables import read_blocks, read_table
@@ -70,6 +72,7 @@ _TYPE_NAMES = {
     T.DecimalType: "double",
     T.DoubleType: "double",
     T.BooleanType: "boolean",
+    T.VariantType: "string",
     T.ArrayType: "array",
     T.StructType: "struct",
 }
@@ -90,26 +93,23 @@ def _field_paths(schema: T.StructType, prefix: str = "") -> dict[str, str | None
     return out
 
 
-def infer_block_schema_of(spark: SparkSession, json_path: str) -> DataFrame:
-    """Infer the schema of block files (one document per file) over all of
-    them, not a sample, and list each field path against the declared one."""
-    inferred = (
-        spark.read.option("multiLine", True)
-        .option("samplingRatio", 1.0)
-        .json(json_path)
-        .schema
-    )
-    got = _field_paths(inferred)
-    declared = _field_paths(BLOCK)
-    rows = [(p, got.get(p), p in declared) for p in sorted(set(got) | set(declared))]
-    return spark.createDataFrame(rows, "field_path string, inferred_type string, declared boolean")
+def inferred_schema(documents: DataFrame) -> T.StructType:
+    """The schema of all JSON objects in the column ``body``, in one pass over them."""
+    found = documents.agg(F.schema_of_variant_agg(F.parse_json("body"))).first()[0]
+    # The names of fields stand in backquotes where they could be taken for types.
+    ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda m: m[1] or "STRUCT<", found or "VOID")
+    schema = T.StructType.fromDDL(f"body {ddl}")["body"].dataType
+    return schema if isinstance(schema, T.StructType) else T.StructType()
 
 
 def infer_block_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Infer the schema of every valid landed block document."""
-    files_dir = f"{new_work_dir(spark, 'landed-files')}/blocks"
-    write_landings_as_files(_files(spark, folder), files_dir)
-    return infer_block_schema_of(spark, files_dir)
+    """Infer the schema of every valid landed block document, not of a sample,
+    and list each field path against the declared schema.  A path whose values
+    are all null has no type; one with values of several kinds is a string."""
+    valid = classify_landings(_files(spark, folder)).where("valid")
+    got, declared = _field_paths(inferred_schema(valid)), _field_paths(BLOCK)
+    rows = [(p, got.get(p), p in declared) for p in sorted(set(got) | set(declared))]
+    return spark.createDataFrame(rows, "field_path string, inferred_type string, declared boolean")
 
 
 def write_block_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -102,16 +102,3 @@ def latest_landings(block_files: DataFrame) -> DataFrame:
         F.col("l.size_bytes").alias("size_bytes"),
         F.col("l.valid").alias("valid"),
     )
-
-
-def write_landings_as_files(block_files: DataFrame, folder: str) -> None:
-    """Write every valid landing's body as its own file (one JSON document per
-    file), the layout the block downloader produces."""
-    (
-        classify_landings(block_files)
-        .where(F.col("valid"))
-        .select("body")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 1)
-        .text(folder)
-    )

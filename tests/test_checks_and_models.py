@@ -42,6 +42,17 @@ def test_inferred_schema_covers_declared_fields(spark):
     assert inferred["tx.vout.value"]["inferred_type"] == "double"
 
 
+def test_schema_tells_nulls_mixed_kinds_and_odd_names_apart(spark):
+    # Made-up documents.
+    bodies = ['{"a":1,"n":null,"m":1,"e":1e2,"x":[{"y":1},{"y":0.5,"OBJECT<":[]}]}', '{"a":2,"n":null,"m":"t","b":true,"A":{"k, v":"s"}}']
+    schema = landing.inferred_schema(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    assert landing._field_paths(schema) == {
+        "A": "struct", "A.k, v": "string", "a": "bigint", "b": "boolean", "e": "double", "m": "string", "n": None,
+        "x": "array", "x.OBJECT<": "array", "x.y": "double",
+    }
+    assert landing.inferred_schema(spark.createDataFrame([], "body string")).fields == []
+
+
 def test_classifier_held_out_quality_and_determinism(spark, scratch_dir):
     cluster_addresses(spark, FOLDER)  # scoring must work in a session that ran other jobs
     first = coinjoin.coinjoin_classifier(spark, FOLDER, f"{scratch_dir}/m1")
