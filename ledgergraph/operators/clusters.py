@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergraph.functions import LABEL_SEPARATOR
+from ledgergraph.operators.joins import attach_per_key
 
 def _resolved():
     return F.col("status") == "resolved"
@@ -108,6 +109,13 @@ def cluster_sizes(clusters: DataFrame) -> DataFrame:
     return clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n_addresses"))
 
 
+def sized_clusters(clusters: DataFrame) -> DataFrame:
+    """Every address with its component and ``n_members``, the cluster's size.
+    One cluster may hold a large share of all addresses."""
+    sizes = cluster_sizes(clusters).select(F.col("component").alias("__of"), F.col("n_addresses").alias("n_members"))
+    return attach_per_key(clusters.select("id", "component"), "component", sizes, "__of")
+
+
 def cluster_size_histogram(sizes: DataFrame) -> DataFrame:
     """How many clusters have each size that occurs (``clst_size``, ``clst_num``)."""
     return sizes.groupBy(F.col("n_addresses").alias("clst_size")).agg(

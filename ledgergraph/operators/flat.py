@@ -8,7 +8,7 @@ the lists by position can shift addresses; decoding flags such rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgergraph.functions import address_label, btc_text, join_list, satoshis_from_text
@@ -90,3 +90,52 @@ def decode_flat_transactions(flat: DataFrame) -> DataFrame:
         vout.cast("array<struct<n:bigint,value_sat:bigint,address:string>>").alias("vout"),
         aligned.alias("aligned"),
     )
+
+
+def restore_addresses(flat: DataFrame) -> DataFrame:
+    """One row per output of flat rows, with the addresses back at their own outputs.
+
+    The address list leaves out outputs without an address, but not which ones
+    these were.  Outputs of value 0 were, as they only carry data.  If more are
+    missing, the likeliest are those that no later transaction spends.
+    ``settled`` says whether an output's address (or null) can be relied on,
+    since nothing but the rule for value 0 decided it: always if no address is
+    missing, or as many as there are outputs of value 0."""
+    lists = flat.select(
+        "txid",
+        _split_list(F.regexp_replace(F.col("vout_addresses"), r"^\[|\]$", ""), ", ").alias("labels"),
+        F.posexplode(F.arrays_zip(_split_list(F.col("vout_n")).alias("n"), _split_list(F.col("vout_value")).alias("value"))).alias("i", "o"),
+        F.size(_split_list(F.col("vout_n"))).alias("n_outputs"),
+    ).select(
+        "txid", "labels", "i", F.col("o.n").try_cast("bigint").alias("n"), satoshis_from_text(F.col("o.value")).alias("value_sat"),
+        F.greatest(F.col("n_outputs") - F.size("labels"), F.lit(0)).alias("missing"),
+    )
+    pointers = F.arrays_zip(_split_list(F.col("vin_txid")).alias("txid"), _split_list(F.col("vin_vout")).alias("n"))
+    spent = flat.select(F.explode(pointers).alias("p")).select(
+        F.col("p.txid").alias("txid"), F.col("p.n").try_cast("bigint").alias("n"), F.lit(True).alias("spent")
+    ).distinct()
+    of_tx = Window.partitionBy("txid")
+    before = of_tx.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+
+    def n(rule: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(F.sum(rule.cast("int")).over(rows), F.lit(0))
+
+    zero, unspent = F.coalesce(F.col("value_sat") == 0, F.lit(False)), F.col("spent").isNull()
+    rows = lists.join(spent, ["txid", "n"], "left").withColumn("n_zero", n(zero, of_tx))
+    # Outputs surely without address, and those among which the other missing ones are.
+    rows = rows.withColumn("sure", zero & (F.col("n_zero") <= F.col("missing"))).withColumn(
+        "maybe", F.when(F.col("n_zero") < F.col("missing"), ~zero).otherwise(zero & (F.col("n_zero") > F.col("missing")))
+    )
+    rows = rows.withColumn("open", F.col("missing") - n(F.col("sure"), of_tx)).withColumn("n_maybe", n(F.col("maybe"), of_tx))
+    likely = F.row_number().over(of_tx.orderBy(F.desc("sure"), F.desc("maybe"), unspent.desc(), F.desc("i")))
+    rows = rows.withColumn("nameless", likely <= F.col("missing")).withColumn("maybe_before", n(F.col("maybe"), before))
+    most = F.least("open", "maybe_before")
+    least = F.greatest(F.lit(0), F.col("open") - (F.col("n_maybe") - F.col("maybe_before")))
+    forced = F.col("n_maybe") == F.col("open")
+    settled = F.col("sure") | forced | (~F.col("maybe") & (most == least))
+    place = F.col("i") - n(F.col("nameless"), before)
+    return rows.select(
+        "txid", "n", "value_sat",
+        F.when(~F.col("nameless"), F.get("labels", place.cast("int"))).alias("address"),
+        ((F.col("missing") == 0) | settled).alias("settled"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgergraph.functions import classify_lookup_text, clean_lookup_text
-from ledgergraph.operators.clusters import cluster_sizes
+from ledgergraph.operators.clusters import sized_clusters
 from ledgergraph.operators.joins import attach_per_key
 
 
@@ -40,10 +40,7 @@ def explorer_answers(requests: DataFrame, clusters: DataFrame) -> DataFrame:
     byte for byte, never as query text) and the component's size; no match,
     null or empty input gives a null component and 0 members."""
     reqs = distinct_requests(requests).select("request_id", "requested_at", "input_addr")
-    sizes = cluster_sizes(clusters)
-    answers = clusters.join(sizes, "component").select(
-        F.col("id").alias("__id"), "component", F.col("n_addresses").alias("n_members")
-    )
+    answers = sized_clusters(clusters).withColumnRenamed("id", "__id")
     out = attach_per_key(reqs, "input_addr", answers, "__id")
     return out.select(
         "request_id", F.col("requested_at").cast("timestamp"), "input_addr", "component",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgergraph.operators.flat import decode_flat_transactions as decode
 from ledgergraph.operators.flat import encode_flat_transactions as encode
+from ledgergraph.operators.flat import restore_addresses
 from ledgergraph.plans.ingest import block_transactions, landed_transactions
 from ledgergraph.session import new_work_dir
 from ledgergraph.sources.store import FlatStore, StoredTxidConflict
@@ -30,6 +31,11 @@ def decode_flat_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return decode(encode(block_transactions(spark, folder)))
 
 
+def restore_flat_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Outputs of the flat rows with each address back at its own output."""
+    return restore_addresses(encode(block_transactions(spark, folder)))
+
+
 def export_flat_transactions(spark: SparkSession, folder: str, store: FlatStore | None = None) -> DataFrame:
     """Append the flat rows of the stored blocks, then of the landed block
     files, to the store; a txid is never stored twice."""

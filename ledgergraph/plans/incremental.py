@@ -146,11 +146,15 @@ def update_clusters(spark: SparkSession, root: str, block_files: DataFrame, know
     new_tx = new_tx.join(seen, ["block_hash", "height"], "left_anti")
     work = f"{state.root}/runs/{uuid.uuid4().hex}"
     new_tx = materialize(new_tx, f"{work}/new_transactions")
-    assert_unique_txids(old_tx.select("txid").unionByName(new_tx.select("txid")))
-
-    new_outputs = explode_outputs(new_tx)
-    all_outputs = explode_outputs(old_tx).unionByName(new_outputs)
-    resolved_new = resolve_inputs(explode_inputs(new_tx), all_outputs, dated=True)
+    # New txids and pointers go to the stored rows, which are read but not shuffled.
+    txids = new_tx.select("txid")
+    stored = old_tx.select("txid").join(broadcast_if_small(txids), "txid", "left_semi")
+    assert_unique_txids(txids.unionByName(stored))
+
+    new_inputs, new_outputs = explode_inputs(new_tx), explode_outputs(new_tx)
+    spent = new_inputs.select(F.col("prev_txid").alias("txid")).distinct()
+    old_outputs = explode_outputs(old_tx.join(broadcast_if_small(spent), "txid", "left_semi"))
+    resolved_new = resolve_inputs(new_inputs, old_outputs.unionByName(new_outputs), dated=True)
     # Inputs that pointed nowhere may now find their output among the new blocks.
     old_missing = state.current(spark, "missing")
     retried = materialize(resolve_inputs(old_missing, new_outputs, dated=True), f"{work}/retried")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgergraph.operators import clusters as C
-from ledgergraph.plans.clustering import cluster_addresses, cluster_addresses_strict
+from ledgergraph.plans.clustering import cluster_addresses, clusters_and_inputs, clusters_from_resolved
+from ledgergraph.plans.ingest import block_transactions
 from ledgergraph.sources.store import read_size_histogram_csv, write_clusters_table, write_size_histogram_csv
 from ledgergraph.session import new_work_dir
 
@@ -46,7 +47,9 @@ def approx_cluster_size_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def compare_clusterings(spark: SparkSession, folder: str) -> DataFrame:
     """How the default clusters split across the strict ones, by membership."""
-    return C.compare_clusterings(cluster_addresses(spark, folder), cluster_addresses_strict(spark, folder))
+    clusters, resolved = clusters_and_inputs(block_transactions(spark, folder))
+    strict = clusters_from_resolved(resolved, work_dir=new_work_dir(spark, "strict"), require_all_resolved=True)
+    return C.compare_clusterings(clusters, strict)
 
 
 def write_clusters(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

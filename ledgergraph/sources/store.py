@@ -8,22 +8,42 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgergraph.operators.joins import broadcast_if_small
 from ledgergraph.schema import BLOCK, FLAT_COLUMNS
+from ledgergraph.session import new_work_dir, path_exists
 
 HISTOGRAM_SCHEMA = "clst_size bigint, clst_num bigint"
 
 
 # --- clusters -----------------------------------------------------------------
 
-def write_clusters_table(clusters: DataFrame, path: str, fmt: str = "parquet", jdbc: dict | None = None) -> None:
+def write_clusters_table(
+    clusters: DataFrame, path: str, fmt: str = "parquet", jdbc: dict | None = None, row_group_bytes: int = 32 << 20
+) -> None:
     """Store clusters, replacing earlier contents (never appending), so a rerun
     leaves one row per address.  ``fmt='jdbc'`` writes over JDBC with the
-    options in ``jdbc`` (url, dbtable, user, password, ...)."""
+    options in ``jdbc`` (url, dbtable, user, password, ...).
+
+    Parquet files hold each cluster's rows side by side, and a Bloom filter of
+    the addresses for each row group, for :func:`read_cluster`."""
     out = clusters.select("id", "component")
     if fmt == "jdbc":
         out.write.mode("overwrite").format("jdbc").options(**(jdbc or {})).save()
-    else:
-        out.write.mode("overwrite").parquet(path)
+        return
+    bloom = {"parquet.bloom.filter.enabled#id": "true", "parquet.block.size": str(row_group_bytes)}
+    out.repartitionByRange("component", "id").sortWithinPartitions("component", "id").write.mode("overwrite").options(
+        **bloom
+    ).parquet(path)
+
+
+def read_cluster(spark: SparkSession, path: str, address: str) -> DataFrame:
+    """Every row of one address's cluster in a stored clusters table; none if it is unknown.
+
+    Bloom filters rule out nearly all row groups for the address, and the
+    sorted components nearly all for its cluster, so little of a huge table is read."""
+    clusters = spark.read.parquet(path)
+    found = clusters.where(F.col("id") == F.lit(address)).agg(F.min("component")).first()[0]
+    return clusters.where(F.col("component") == F.lit(found).cast("string"))
 
 
 # --- size histogram CSV ---------------------------------------------------------
@@ -75,8 +95,6 @@ class FlatStore:
                 return True
             except Exception:
                 return False
-        from ledgergraph.session import path_exists
-
         return path_exists(spark, f"{self.path}/_SUCCESS")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -145,17 +163,15 @@ class FlatStore:
         """Append rows, refusing the whole batch when it repeats a txid, either
         within itself or against the stored table.  Returns the rows added."""
         spark = rows.sparkSession
-        batch = rows.select(*FLAT_COLUMNS)
-        inner = batch.groupBy("txid").count().where("count > 1").limit(1).count()
-        if inner:
+        staged = f"{new_work_dir(spark, 'flat-batch')}/rows"
+        rows.select(*FLAT_COLUMNS).write.parquet(staged)
+        batch = spark.read.parquet(staged)
+        if not batch.groupBy("txid").count().where("count > 1").isEmpty():
             raise StoredTxidConflict("the batch repeats a txid")
         if self.exists(spark):
-            stored = self.read(spark, columns=["txid"])
-            clash = batch.join(stored, "txid", "left_semi").limit(5).collect()
-            if clash:
-                raise StoredTxidConflict(
-                    "txids already stored: " + ", ".join(r["txid"] for r in clash)
-                )
+            clash = self.read(spark, columns=["txid"]).join(broadcast_if_small(batch.select("txid")), "txid", "left_semi")
+            if clash := clash.limit(5).collect():
+                raise StoredTxidConflict("txids already stored: " + ", ".join(r["txid"] for r in clash))
         self._write(batch, "append")
         return batch.count()
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgergraph.operators.clusters import cluster_sizes
+from ledgergraph.operators.clusters import sized_clusters
 from ledgergraph.session import new_work_dir, path_exists
 from ledgergraph.streaming.sources import LOOKUP_REQUESTS_SCHEMA, parquet_stream, run_available, stream_source
 
-#: Longest delay between a request and its log line that must still count.
-LATE_LOG = "2 days"
+#: Requests are logged up to two days late.  One logged exactly then must still count.
+LATE_LOG = "49 hours"
 
 
 def lookup_stream(
@@ -27,9 +27,7 @@ def lookup_stream(
     watermark, the file sink with its checkpoint writes each answer once."""
     # Written once, not computed again in every micro-batch.
     table = f"{new_work_dir(spark, 'answers')}/answers"
-    clusters.join(cluster_sizes(clusters), "component").select(
-        F.col("id").alias("__id"), "component", F.col("n_addresses").alias("n_members")
-    ).write.parquet(table)
+    sized_clusters(clusters).withColumnRenamed("id", "__id").write.parquet(table)
     answers = spark.read.parquet(table)
     requests = (
         parquet_stream(spark, source, LOOKUP_REQUESTS_SCHEMA, glob, max_files_per_trigger)

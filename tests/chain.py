@@ -53,9 +53,9 @@ def _vout(n, spec):
     return {"n": n, "value": 1.0, "scriptPubKey": {"addresses": addresses, "type": kind}}
 
 
-def chain_blocks(spark: SparkSession):
+def chain_blocks(spark: SparkSession, chain=CHAIN):
     by_height = {}
-    for height, txid, ins, outs in CHAIN:
+    for height, txid, ins, outs in chain:
         tx = {"txid": txid, "vin": [_vin(i) for i in ins], "vout": [_vout(n, o) for n, o in enumerate(outs)]}
         by_height.setdefault(height, []).append(tx)
     rows = [
