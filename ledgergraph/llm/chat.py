@@ -15,7 +15,8 @@ roles at the cuts.  Each task then repairs its own turns.
 
 The result has one row per turn with the piece of rendered text it adds;
 the pieces of a conversation, by ``position``, make up its text, and no row
-grows with the conversation.
+grows with the conversation.  Markers of turns inside a text are escaped, so
+that no text can pass for another turn.
 
 Defined results: a null or unknown role takes whichever is cheapest; null
 text is empty; turns without a number come last; ties are ordered by role,
@@ -25,6 +26,7 @@ without a conversation id form one conversation.  Other columns are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, product
@@ -169,6 +171,12 @@ def _opening(role: str, first: bool) -> str:
     return f"{'' if first else '<|end|>\n'}<|{role}|>\n"
 
 
+def escaped(text: str | None) -> str:
+    """Text in which nothing reads as a marker: each ``<|`` gets a backslash in between,
+    and those that have some one more, so that taking one out gives the text back."""
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text or "")
+
+
 def repaired_turns(rows: list[tuple], before: int, after: int | None, position: int) -> Iterator[tuple]:
     """Result rows for a stretch of (conv_id, role, turn, text)."""
     states = cheapest_states([turn_costs(r[1]) for r in rows], before, after)
@@ -176,10 +184,10 @@ def repaired_turns(rows: list[tuple], before: int, after: int | None, position:
         name, step = STATES[state], STEPS[STATES[before], STATES[state]]
         inserted = list(step.inserted)
         if step.merged:
-            rendered = "\n" + (text or "")
+            rendered = "\n" + escaped(text)
         else:
             opened = [_opening(r, not before and not n) for n, r in enumerate([*inserted, name])]
-            rendered = "".join(opened) + (text or "")
+            rendered = "".join(opened) + escaped(text)
         if after is None and i == len(rows) - 1:
             inserted += ENDINGS[name]
             rendered += "".join(_opening(r, False) for r in ENDINGS[name]) + "<|end|>\n"

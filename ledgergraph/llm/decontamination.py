@@ -145,7 +145,7 @@ def without_benchmark_items(docs: DataFrame, items: DataFrame, **options) -> Dat
     leaked = materialized(
         benchmark_overlap(docs, items, **options).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked"
     )
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked_id"), "left_anti")
+    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
 
 
 def document_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,7 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
         f"GNU {name} {published}, either version {version} of the License, or (at your option) any later version.",
         f"GNU {name} {published}, version {version} of the License.",
         f"GNU {name} version {version} {published}.",
+        f"GNU {name} version {version}",
     )
 
 
@@ -58,8 +59,9 @@ _NO_ENDORSEMENT = (
 _BSD_2, _BSD_3 = zip(_bsd(("1.", "2.", "3.")), _bsd(("*", "*", "*")))
 
 #: Customary notices by SPDX identifier.
-NOTICES = {
+_CUSTOMARY = {
     "MIT": (
+        "MIT License",
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
@@ -67,6 +69,7 @@ NOTICES = {
         "and associated documentation files",
     ),
     "Apache-2.0": (
+        "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0.",
         "Released under the Apache License 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
@@ -105,11 +108,36 @@ NOTICES = {
         "To the extent possible under law, the author(s) have dedicated all copyright and related and "
         "neighboring rights to this software to the public domain worldwide.",
     ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "ISC": (
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "Unlicense": (
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ),
+    "EPL-2.0": (
+        "Eclipse Public License v2.0",
+        "made available under the terms of the Eclipse Public License 2.0",
+    ),
 }
+NOTICES = {name: (f"SPDX-License-Identifier: {name}", *notices) for name, notices in _CUSTOMARY.items()}
 #: Words that tell licenses apart, besides all words with a digit.
 NAMES = frozenset(
     "mit apache gnu general lesser affero gpl lgpl agpl mozilla bsd clause cc by sa nc nd creative "
-    "commons attribution sharealike noncommercial noderivatives".split()
+    "commons attribution sharealike noncommercial noderivatives isc unlicense eclipse epl mpl".split()
 )
 #: Share of a notice's words that may differ from the text.
 MAX_DIFFERENCE = 0.2
@@ -117,6 +145,8 @@ MAX_DIFFERENCE = 0.2
 _CUE = re.compile(r"[Ll]icen[sc]|LICEN[SC]|[Cc]opyright|COPYRIGHT|[Pp]ermission|PERMISSION|public domain|CC0|GPL|Redistribution and use")
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 _BLOCK_CHARS = 400
+#: How far a notice goes on after its cue, lists of conditions aside.
+_NOTICE_CHARS = 250
 #: Lists of conditions are longer than other notices.
 _CONDITIONS_CHARS = 1000
 
@@ -165,13 +195,26 @@ def _differences(notice: list[str], words: list[str]) -> tuple[int, int, list[st
     return start, end, changes
 
 
+@cache
+def _notice_words() -> dict[str, list[list[str]]]:
+    return {name: [[w.lower() for w in _WORD.findall(n)] for n in notices] for name, notices in NOTICES.items()}
+
+
+def _possible(notice: list[str], present: set[str]) -> bool:
+    """Whether enough of the notice's words are there, in whatever order."""
+    absent = [w for w in notice if w not in present]
+    return len(absent) <= MAX_DIFFERENCE * len(notice) and not any(map(_telling, absent))
+
+
 def _confirmed(text: str, start: int, end: int, at_start: bool = False) -> tuple[str, int, int, int, list[str]] | None:
     """The notice between two places whose license saves most bytes; ``at_start`` takes only one that begins there."""
     block = text[start:end]
     found = [(m[0].lower(), *m.span()) for m in _WORD.finditer(block)]
     words = [w for w, _, _ in found]
-    for saved, name in ranked_licenses(block):
-        fits = [_differences([w.lower() for w in _WORD.findall(n)], words) for n in NOTICES[name]]
+    present = set(words)
+    possible = {name: kept for name, n in _notice_words().items() if (kept := [w for w in n if _possible(w, present)])}
+    for saved, name in ranked_licenses(block) if possible else ():
+        fits = [_differences(n, words) for n in possible.get(name, ())]
         if fits := [d for d in fits if d and not (at_start and d[0])]:
             first, last, changes = min(fits, key=lambda d: (len(d[2]), d[0] - d[1]))
             return name, start + found[first][1], start + found[last - 1][2], saved, changes
@@ -181,14 +224,17 @@ def _confirmed(text: str, start: int, end: int, at_start: bool = False) -> tuple
 def find_notices(text: str, free: int = 0, stop: int | None = None) -> Iterator[tuple[str, int, int, int, list[str]]]:
     """(license, start, end, bytes saved, differences) for each notice between two places, in order."""
     stop = len(text) if stop is None else stop
+    searched = 0
     for cue in _CUE.finditer(text, free, stop):
-        if cue.start() < free:
+        conditions = cue[0].startswith("Redistribution")
+        # A block that holds no notice isn't searched again for each of its cues.
+        if cue.start() < free or (cue.end() + _NOTICE_CHARS <= searched and not conditions):
             continue
         # The notice may begin before the cue, at most from the start of the line before.
         line = max(free, text.rfind("\n", free, cue.start()))
         start = max(free, text.rfind("\n", free, line) + 1, cue.start() - _BLOCK_CHARS)
-        chars = _CONDITIONS_CHARS if cue[0].startswith("Redistribution") else _BLOCK_CHARS
-        if notice := _confirmed(text, start, min(cue.end() + chars, stop)):
+        end = min(cue.end() + (_CONDITIONS_CHARS if conditions else _BLOCK_CHARS), stop)
+        if notice := _confirmed(text, start, end):
             # It may go on after the block, and another one may stand before it.
             begin = notice[1]
             whole = _confirmed(text, begin, min(begin + _CONDITIONS_CHARS, stop), at_start=True)
@@ -197,6 +243,8 @@ def find_notices(text: str, free: int = 0, stop: int | None = None) -> Iterator[
             yield from find_notices(text, start, begin)
             yield notice
             free = notice[2]
+        else:
+            searched = end if end < stop else stop + _NOTICE_CHARS
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -226,9 +226,9 @@ def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with only the document that names each near-duplicate group.
 
     Rows without an id stay; of rows that repeat an id one stays."""
-    kept = near_duplicates(docs, **options).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    kept = near_duplicates(docs, **options).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     named = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.join(kept.distinct(), F.col("doc_id") == F.col("kept_id"), "left_semi").unionByName(
+    return named.join(kept, named["doc_id"] == kept["kept_id"], "left_semi").unionByName(
         docs.where("doc_id IS NULL")
     )
 

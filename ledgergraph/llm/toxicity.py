@@ -138,7 +138,7 @@ def training_labels(labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
     usable = labels.select(F.col("doc_id").cast("bigint").alias("id"), F.col("toxic").cast("int").alias("toxic"))
     usable = usable.where(~held_out(F.col("id")) & F.col("id").isNotNull() & F.col("toxic").isin(0, 1))
     share = most / max(most, usable.count())
-    return usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return usable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(share * (1 << 40)))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -184,7 +184,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, min_score: float = TOXIC_S
     """``docs`` without those that score ``min_score`` or more; rows without an id stay."""
     rejected = toxicity_scores(docs, labels).where(F.col("score") >= min_score)
     rejected = materialized(rejected.select(F.col("doc_id").alias("toxic_id")).distinct(), "toxic")
-    return docs.join(rejected, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    return docs.join(rejected, docs["doc_id"] == rejected["toxic_id"], "left_anti")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,14 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgergraph.llm import licenses, packing, pii, tokens
@@ -201,6 +203,22 @@ def test_file_headers_name_their_license(name, spdx):
         assert [f[0] for f in licenses.find_notices(header.format(name, gap))] == [spdx]
 
 
+def test_many_cues_without_a_notice_take_no_time():
+    text = "copyright the license permission " * 30_000
+    start = time.monotonic()
+    assert [f[0] for f in licenses.find_notices(f"{text} SPDX-License-Identifier: MIT {text}")] == ["MIT"]
+    assert time.monotonic() - start < 60
+
+
+def test_licenses_of_odd_rows(spark):
+    notice = "x " * 60_000 + "ISC License"
+    rows = [(None, "MIT License", "en", "web", 0), (5, notice, "en", "web", 0), (5, notice, "en", "web", 0)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("license", F.lit("own"))
+    got = sorted((r["doc_id"] or 0, r["license"], r["start"]) for r in licenses.license_notices(docs).collect())
+    assert got == [(0, "MIT", 0), (5, "ISC", 120_000), (5, "ISC", 120_000)]
+    assert licenses.license_notices(docs.limit(0)).collect() == []
+
+
 def test_license_rows_keep_ids_and_places(spark):
     docs = documents(spark, {1: None, 2: "x " * 500 + "Released under the MIT License. " + "y " * 500, 3: ""})
     (row,) = licenses.license_notices(docs).collect()
