@@ -168,15 +168,15 @@ def resolve_inputs(inputs: DataFrame, outputs: DataFrame, dated: bool = False) -
         F.lit(None).cast("bigint").alias("value_sat"),
         F.lit(None).cast("string").alias("address"),
         F.lit("coinbase").alias("status"),
-        F.col("height").alias("since"),
+        *([F.col("height").alias("since")] if dated else []),
     )
     spending = inputs.where(~is_coinbase)
     outs = outputs.select(
         F.col("txid").alias("__out_txid"),
         F.col("n").alias("__out_n"),
-        F.col("height").alias("__out_height"),
         "value_sat",
         "address",
+        *([F.col("height").alias("__out_height")] if dated else []),
     )
     joined = spending.join(
         outs,
@@ -188,8 +188,8 @@ def resolve_inputs(inputs: DataFrame, outputs: DataFrame, dated: bool = False) -
         .when(F.col("address").isNull(), F.lit("no_address"))
         .otherwise(F.lit("resolved"))
     )
-    since = F.greatest(inputs["height"], F.col("__out_height"))
-    resolved = joined.select(*inputs.columns, "value_sat", "address", status.alias("status"), since.alias("since"))
+    since = [F.greatest("height", "__out_height").alias("since")] if dated else []
+    resolved = joined.select(*inputs.columns, "value_sat", "address", status.alias("status"), *since)
     return coinbase.unionByName(resolved).select(*RESOLVED_COLUMNS, *(["since"] if dated else []))
 
 
