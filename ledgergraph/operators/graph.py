@@ -203,7 +203,7 @@ def star_forest(
 def _moved_any(spark, path: str) -> bool:
     """Whether a stored step moved an edge.  Files without a moved edge are
     passed over by their column statistics."""
-    return spark.read.parquet(path).where("changed").limit(1).count() > 0
+    return not spark.read.parquet(path).where("changed").isEmpty()
 
 
 def _quiet_steps(spark, paths: list[str]) -> int:
