@@ -76,6 +76,9 @@ def ledger_problems(transactions: DataFrame, known_duplicates: DataFrame, work_d
         .join(unjudged, "txid", "left_anti")
         .join(transactions.select("txid", paid.alias("paid_sat")), "txid")
         .where(excess > 0)
-        .select("txid", F.lit("overspent").alias("problem"), "height", F.col("overspent").alias("n_pointers"), excess.alias("excess_sat"))
+        .select(
+            "txid", F.lit("overspent").alias("problem"), "height", F.col("overspent").alias("n_pointers"),
+            excess.alias("excess_sat"),
+        )
     )
     return reduce(DataFrame.unionByName, found)

@@ -101,13 +101,16 @@ def restore_addresses(flat: DataFrame) -> DataFrame:
     ``settled`` says whether an output's address (or null) can be relied on,
     since nothing but the rule for value 0 decided it: always if no address is
     missing, or as many as there are outputs of value 0."""
+    numbers, values = _split_list(F.col("vout_n")), _split_list(F.col("vout_value"))
     lists = flat.select(
         "txid",
         _split_list(F.regexp_replace(F.col("vout_addresses"), r"^\[|\]$", ""), ", ").alias("labels"),
-        F.posexplode(F.arrays_zip(_split_list(F.col("vout_n")).alias("n"), _split_list(F.col("vout_value")).alias("value"))).alias("i", "o"),
-        F.size(_split_list(F.col("vout_n"))).alias("n_outputs"),
+        F.posexplode(F.arrays_zip(numbers.alias("n"), values.alias("value"))).alias("i", "o"),
+        F.size(numbers).alias("n_outputs"),
     ).select(
-        "txid", "labels", "i", F.col("o.n").try_cast("bigint").alias("n"), satoshis_from_text(F.col("o.value")).alias("value_sat"),
+        "txid", "labels", "i",
+        F.col("o.n").try_cast("bigint").alias("n"),
+        satoshis_from_text(F.col("o.value")).alias("value_sat"),
         F.greatest(F.col("n_outputs") - F.size("labels"), F.lit(0)).alias("missing"),
     )
     pointers = F.arrays_zip(_split_list(F.col("vin_txid")).alias("txid"), _split_list(F.col("vin_vout")).alias("n"))

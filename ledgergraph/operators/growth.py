@@ -43,12 +43,13 @@ def cluster_growth(links: DataFrame, ends: list[int], work_dir: str | None = Non
     links.write.parquet(f"{work_dir}/links")
     links = spark.read.parquet(f"{work_dir}/links")
     born = links.groupBy(F.col("src").alias("id")).agg(F.min("since").alias("at"))
-    joined = merges(links.select(
-        F.concat_ws(" ", "src", "dst").alias("event"), F.col("since").alias("at"), F.lit(0).cast("bigint").alias("position"), "src", "dst"
-    ), work_dir=f"{work_dir}/merges")
-    none = F.lit(0).cast("bigint")
-    changes = born.select("at", F.lit(1).alias("new"), none.alias("fewer"), F.lit(1).cast("bigint").alias("largest"))
-    changes = changes.unionByName(joined.select("at", none.alias("new"), (F.col("n_merged") - 1).alias("fewer"), F.col("n_addresses").alias("largest")))
+    none, one = (F.lit(n).cast("bigint") for n in (0, 1))
+    single = F.concat_ws(" ", "src", "dst").alias("event")
+    in_order = links.select(single, F.col("since").alias("at"), none.alias("position"), "src", "dst")
+    joined = merges(in_order, work_dir=f"{work_dir}/merges")
+    changes = born.select("at", one.alias("new"), none.alias("fewer"), one.alias("largest")).unionByName(
+        joined.select("at", none.alias("new"), (F.col("n_merged") - 1).alias("fewer"), F.col("n_addresses").alias("largest"))
+    )
     steps = spark.createDataFrame([(h,) for h in ends], "height_to bigint")
     # Changes are summed up by step first; only the few steps are then added up in order.
     first = F.element_at(F.filter(F.array_sort(F.lit(sorted(ends)).cast("array<bigint>")), lambda h: h >= F.col("at")), 1)

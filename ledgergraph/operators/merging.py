@@ -138,7 +138,8 @@ def _with_others_in_effect(links: DataFrame, bit: int, both_ways: bool, stored:
     )
     members = stored(members)
     totals = members.groupBy(F.col("component").alias("of")).agg(F.sum("size").alias("total"))
-    labels = stored(attach_per_key(members, "component", totals, "of").select("id", F.substring("component", 12, 1 << 30).alias("label"), "total"))
+    address = F.substring("component", 12, 1 << 30)  # without the group in front of it
+    labels = stored(attach_per_key(members, "component", totals, "of").select("id", address.alias("label"), "total"))
     seen = links if both_ways else links.where(later)
     for side in ("src", "dst"):
         seen = stored(attach_per_key(seen.withColumn("key", _of_group(group, side)), "key", labels, "id").withColumns({
