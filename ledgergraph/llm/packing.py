@@ -8,13 +8,14 @@ least room that still fits, and packs of one pattern are handled as one
 count.  The patterns are then joined back to the pieces by each piece's
 rank among those of its length.
 
-The plan's size depends on the sequence length alone.  The histogram has
-one row per length, and ranks come from counts per task, so neither a
-common length nor a huge corpus meets in one task.
+Each task packs its own documents, as many at once as fit its buffer, which
+holds some thousands of sequences.  So nothing is shuffled or sent to the
+driver, and only the last few sequences of a buffer have room left.
 
 Defined results: null text is empty and gives a document of the end id
 alone; a null id is packed like any other; repeated rows are packed each;
-other columns are ignored.
+other columns are ignored.  Sequence ids are unique but leave gaps between
+tasks.
 """
 
 from __future__ import annotations
@@ -27,12 +28,10 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgergraph.llm.tables import materialized, read_table, texts
 from ledgergraph.llm.tokens import load_tokenizer, tokenizer_path
@@ -41,6 +40,11 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 #: Words whose ids a worker keeps.
 CACHED_WORDS = 400_000
+#: Pieces that a task packs at once; 64 MB hold about 8,000 sequences.
+BUFFER_BYTES = 64 << 20
+#: Sequence ids hold the task above this many bits.
+TASK_SHIFT = 33
+PIECE = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
 
 #: Splits text as byte-level tokenizers do before they merge.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,41 +97,27 @@ def byte_level_encoder(tokenizer: str) -> Callable[[str], bytes]:
     return encode
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int) -> DataFrame:
-    """Every document's ids, cut into pieces of at most ``length``.  ``nth`` numbers
-    the pieces of each length within their ``task``."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
-    schema = (
-        "doc_id bigint, start bigint, length bigint, ids binary, ids_crc32 bigint, "
-        "doc_tokens bigint, task bigint, nth bigint"
-    )
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = byte_level_encoder(tokenizer.value), TaskContext.get().partitionId(), Counter()
-        for b in batches:
-            rows = []
-            for doc_id, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                ids = encode(text) + end
-                for at in range(0, len(ids), 4 * length):
-                    piece = ids[at : at + 4 * length]
-                    n = len(piece) // 4
-                    rows.append((doc_id, at // 4, n, piece, zlib.crc32(piece), len(ids) // 4, task, seen[n]))
-                    seen[n] += 1
+def token_pieces(
+    batches: Iterator[pa.RecordBatch], encode: Callable[[str], bytes], length: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Every document's ids, cut into pieces of at most ``length``, from batches (id, text)."""
+    end, rows = np.array([end_id], "<u4").tobytes(), []
+    for b in batches:
+        for doc_id, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+            ids = encode(text) + end
+            for at in range(0, len(ids), 4 * length):
+                piece = ids[at : at + 4 * length]
+                rows.append((doc_id, at // 4, len(piece) // 4, piece, zlib.crc32(piece), len(ids) // 4))
                 if len(rows) >= 2000:
                     yield _batch(rows)
                     rows = []
-            if rows:
-                yield _batch(rows)
-
-    return docs.mapInArrow(cut, schema)
+    if rows:
+        yield _batch(rows)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "task", "nth"]
-    types = [pa.binary() if n == "ids" else pa.int64() for n in names]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    types = [pa.binary() if n == "ids" else pa.int64() for n in PIECE]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], PIECE)
 
 
 def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
@@ -175,6 +165,17 @@ def _places(packs: list[tuple[int, tuple]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5).T
 
 
+def place_pieces(size: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """(sequence, offset) of pieces of the given sizes, sequences counted from 0."""
+    sizes, n = np.unique(size, return_counts=True)
+    rank = np.empty(len(size), np.int64)
+    rank[np.argsort(size, kind="stable")] = np.arange(len(size)) - np.repeat(np.cumsum(n) - n, n)
+    lengths, first, sequence, offset, copies = _places(plan_packs(dict(zip(sizes.tolist(), n.tolist())), capacity))
+    slot = np.searchsorted((lengths << 32) + first, (size << 32) + rank, "right") - 1
+    pack, copy = np.divmod(rank - first[slot], copies[slot])
+    return sequence[slot] + pack, offset[slot] + copy * size
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -182,34 +183,47 @@ def pack_documents(
     end_id: int = END_ID,
     id_col: str = "doc_id",
     text_col: str = "text",
+    buffer_bytes: int = BUFFER_BYTES,
 ) -> DataFrame:
     """The pieces of all documents with their place in a sequence.
 
     ``ids`` holds a piece's tokens as little-endian 32-bit numbers, ``start``
     its place in its document, ``sequence_id`` and ``offset`` its place in
     the packed data.  Offsets leave no gaps."""
-    pieces = materialized(
-        token_pieces(texts(docs, id_col, text_col), tokenizer_file, length, end_id), "token-pieces"
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, next_id = byte_level_encoder(tokenizer.value), TaskContext.get().partitionId() << TASK_SHIFT
+        for held in _buffers(token_pieces(batches, encode, length, end_id), buffer_bytes):
+            sequence, offset = place_pieces(np.concatenate([b.column(2).to_numpy() for b in held]), length)
+            at = 0
+            for b in held:
+                own = slice(at, at := at + b.num_rows)
+                yield pa.RecordBatch.from_arrays(
+                    [*b.columns, pa.array(next_id + sequence[own]), pa.array(offset[own])],
+                    [*PIECE, "sequence_id", "offset"],
+                )
+            next_id += int(sequence.max()) + 1
+
+    schema = (
+        "doc_id bigint, start bigint, length bigint, ids binary, ids_crc32 bigint, "
+        "doc_tokens bigint, sequence_id bigint, offset bigint"
     )
-    by_task = materialized(pieces.groupBy("task", "length").agg(F.count("*").alias("n")), "length-counts")
-    histogram = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    lengths, first, sequence, offset, copies = _places(plan_packs(histogram, length))
-    slots = (lengths << 48) + first
-
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    bases = by_task.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    ranked = pieces.join(bases, ["task", "length"]).withColumn("rank", F.col("nth") + F.col("base"))
-    kept = ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
-
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(size: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        slot = np.searchsorted(slots, (size.to_numpy() << 48) + rank.to_numpy(), "right") - 1
-        pack, copy = np.divmod(rank.to_numpy() - first[slot], copies[slot])
-        return pd.DataFrame({
-            "sequence_id": sequence[slot] + pack, "offset": offset[slot] + copy * size.to_numpy()
-        })
-
-    return ranked.withColumn("place", place("length", "rank")).select(*kept, "place.*")
+    # Written once: run again over rows in another order, a task would pack them differently.
+    return materialized(texts(docs, id_col, text_col).mapInArrow(pack, schema), "packed")
+
+
+def _buffers(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for b in batches:
+        held.append(b)
+        size += b.nbytes
+        if size >= most:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def packed_documents(

@@ -119,9 +119,12 @@ def test_frequent_words_are_those_above_the_share(spark):
     assert tokens.frequent_words(docs, share=0.1) == {"often": 200}
 
 
-def test_packing_round_trip(spark):
+@pytest.mark.parametrize("buffer_bytes", [packing.BUFFER_BYTES, 1])
+def test_packing_round_trip(spark, buffer_bytes):
     texts = ODD_TEXTS | {i: prose(i, i % 700) for i in range(20, 400)}
-    pieces = packing.pack_documents(documents(spark, texts), tokens.tokenizer_path("byte_bpe_50k.json")).collect()
+    pieces = packing.pack_documents(
+        documents(spark, texts), tokens.tokenizer_path("byte_bpe_50k.json"), buffer_bytes=buffer_bytes
+    ).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         assert zlib.crc32(p["ids"]) == p["ids_crc32"] and len(p["ids"]) == 4 * p["length"]
@@ -152,6 +155,15 @@ def test_pack_plan_places_every_length_once(seed):
     assert placed == histogram
 
 
+def test_packing_keeps_repeated_and_unnamed_rows(spark):
+    rows = [(1, "one two", 5), (1, "one two", 6), (1, "three", 7), (None, "four", 8), (None, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, sequence_id int")
+    pieces = packing.pack_documents(docs, tokens.tokenizer_path("byte_bpe_50k.json")).collect()
+    got = sorted((p["doc_id"] or 0, np.frombuffer(p["ids"], "<u4").tolist()) for p in pieces)
+    assert got == sorted((i or 0, [*library_ids("byte_bpe_50k.json", t), packing.END_ID]) for i, t, _ in rows)
+    assert len({(p["sequence_id"], p["offset"]) for p in pieces}) == len(rows)
+
+
 def test_no_documents_pack_to_nothing(spark):
     empty = spark.createDataFrame([], DOCS)
     assert packing.pack_documents(empty, tokens.tokenizer_path("byte_bpe_50k.json")).count() == 0
