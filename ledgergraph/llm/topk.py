@@ -7,20 +7,26 @@ from above, which bounds their distance from below.  Few long segments rule
 out most pairs, more and shorter ones most of the rest, and only the
 survivors are scored exactly.
 
-Queries go to all workers in blocks of bounded size, and each task compares
-its own vectors with the block.  A block's queries are themselves vectors
-of the table: their scores with each other give each query a k-th best
-score that the answer can only exceed, so pruning works from the first row
-on and few rows leave a task.  Vectors are never shuffled.
+Vectors and queries are each laid out in blocks of bounded size, one row a
+block, and every block of queries meets every block of vectors.  Spark
+sends the queries to all tasks while they are small enough for that, and
+otherwise reads both sides part by part; neither passes through the driver
+program.  Queries are themselves vectors of the table: the scores within a
+block give each query a k-th best score that its answer can only exceed, so
+pruning works from the first pair on, and a pair of blocks leaves at most
+``k`` rows for each query.
 
 Defined results: vectors that are null or have null or non-finite
 components take no part, nor do rows with a null id; vectors of different
-lengths have no score; repeated rows are candidates each; other columns are
-ignored.  A query with fewer candidates than ``k`` gets all of them.
+lengths have no score; repeated rows are candidates each; of rows that
+repeat a query's id, the one with the smallest vector is the query; other
+columns are ignored.  A query with fewer candidates than ``k`` gets all of
+them.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +39,8 @@ from ledgergraph.llm.tables import materialized, read_table
 TOP = 20
 SCALE = 64
 QUERY_EVERY = 20
-#: Queries sent to the workers at once.
-BLOCK_QUERIES = 4096
+#: Components in a block of vectors, 2 MB.
+BLOCK_NUMBERS = 1 << 18
 #: Numbers of segments, coarse to fine.
 RESOLUTIONS = (2, 8)
 #: Bounds held at once (rows times queries), and pairs whose numbers are gathered at once.
@@ -42,6 +48,7 @@ _SCORES = 1_000_000
 _PAIRS = 50_000
 
 SCHEMA = "query_id bigint, vec_id bigint, score bigint"
+BLOCKS = "size bigint, ids binary, vectors binary"
 
 
 def quantized(vectors: DataFrame, scale: int) -> DataFrame:
@@ -62,12 +69,6 @@ def segment_bounds(v: np.ndarray, segments: int) -> np.ndarray:
     return np.stack([f(p, axis=1) * np.sqrt(p.shape[1]) for p in parts for f in (np.mean, np.std)], axis=1)
 
 
-def _stacked(rows: list) -> dict[int, np.ndarray]:
-    """Places of the non-empty rows by their length."""
-    lengths = np.array([len(r) for r in rows])
-    return {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths) if n}
-
-
 def _products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Inner products of rows ``a[i]`` and ``b[j]``, pair by pair."""
     out = np.empty(len(i))
@@ -77,80 +78,108 @@ def _products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.
     return out
 
 
-class Queries:
-    """A block of queries of one length."""
+def blocks(vectors: DataFrame, numbers: int) -> DataFrame:
+    """(size, ids, vectors): vectors of one size side by side, up to ``numbers`` components a row."""
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[int, list]]] = defaultdict(list)
+        for b in batches:
+            for name, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                if v:
+                    held[len(v)].append((name, v))
+                    if (len(held[len(v)]) + 1) * len(v) > numbers:
+                        yield _block(held.pop(len(v)))
+        yield from map(_block, held.values())
+
+    return vectors.mapInArrow(lay_out, BLOCKS)
+
+
+def _block(rows: list[tuple[int, list]]) -> pa.RecordBatch:
+    ids, vectors = zip(*rows)
+    columns = [len(vectors[0])], [np.array(ids, np.int64).tobytes()], [np.array(vectors, np.float64).tobytes()]
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["size", "ids", "vectors"])
+
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self.ids, self.vectors = ids, vectors
-        self.bounds = [segment_bounds(vectors, s) for s in RESOLUTIONS]
-        self.least = np.full(len(ids), -np.inf)
+def _read(size: int, ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(ids, np.int64), np.frombuffer(vectors, np.float64).reshape(-1, size)
+
+
+def least_scores(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k``-th best score among the others, which its answer can't fall below."""
+    least = np.full(len(ids), -np.inf)
+    if len(ids) > k:
         for at in range(0, len(ids), step := max(1, _SCORES // len(ids))):
             scores = vectors[at : at + step] @ vectors.T
             scores[ids[at : at + step, None] == ids[None, :]] = -np.inf
-            if len(ids) > k:
-                self.least[at : at + step] = np.partition(scores, -k, axis=1)[:, -k]
-
-    def search(self, ids: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """(query ids, vector ids, scores) that may be among the best."""
-        step = max(1, _SCORES // len(self.ids))
-        for at in range(0, len(ids), step):
-            part, names = vectors[at : at + step], ids[at : at + step]
-            slack = 1e-6 * (1 + np.abs(part).max() * np.abs(self.vectors).max() * part.shape[1])
-            q, x = np.nonzero(self.bounds[0] @ segment_bounds(part, RESOLUTIONS[0]).T + slack >= self.least[:, None])
-            for known, segments in zip(self.bounds[1:], RESOLUTIONS[1:]):
-                alive = _products(known, segment_bounds(part, segments), q, x) + slack >= self.least[q]
-                q, x = q[alive], x[alive]
-            scores = _products(self.vectors, part, q, x)
-            best = (scores >= self.least[q]) & (self.ids[q] != names[x])
-            yield self.ids[q[best]], names[x[best]], scores[best].astype(np.int64)
+            least[at : at + step] = np.partition(scores, -k, axis=1)[:, -k]
+    return least
+
+
+def search(
+    queries: tuple[np.ndarray, np.ndarray], least: np.ndarray, rows: tuple[np.ndarray, np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query ids, vector ids, scores): the best ``k`` of ``rows`` for each query, without any below ``least``."""
+    (query_ids, wanted), (ids, vectors), found = queries, rows, []
+    known = [segment_bounds(wanted, s) for s in RESOLUTIONS]
+    slack = 1e-6 * (1 + np.abs(vectors).max() * np.abs(wanted).max() * vectors.shape[1])
+    for at in range(0, len(ids), step := max(1, _SCORES // len(query_ids))):
+        part = vectors[at : at + step]
+        q, x = np.nonzero(known[0] @ segment_bounds(part, RESOLUTIONS[0]).T + slack >= least[:, None])
+        for bounds, segments in zip(known[1:], RESOLUTIONS[1:]):
+            alive = _products(bounds, segment_bounds(part, segments), q, x) + slack >= least[q]
+            q, x = q[alive], x[alive]
+        scores = _products(wanted, part, q, x)
+        good = (scores >= least[q]) & (query_ids[q] != ids[at + x])
+        found.append(_best(q[good], ids[at + x[good]], scores[good].astype(np.int64), k))
+    q, names, scores = _best(*map(np.concatenate, zip(*found)), k)
+    return query_ids[q], names, scores
+
+
+def _best(q: np.ndarray, names: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = np.lexsort((names, -scores, q))
+    first = np.searchsorted(q[order], q[order])
+    order = order[np.arange(len(q)) - first < k]
+    return q[order], names[order], scores[order]
 
 
 def top_vectors(
-    vectors: DataFrame, query_filter: str, k: int = TOP, scale: int = SCALE, block: int = BLOCK_QUERIES
+    vectors: DataFrame, query_filter: str, k: int = TOP, scale: int = SCALE, numbers: int = BLOCK_NUMBERS
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best rows for each row that
     matches ``query_filter``, ties to the smaller id."""
-    spark = vectors.sparkSession
-    rows = materialized(quantized(vectors, scale), "vectors")
-    found = spark.createDataFrame([], SCHEMA)
-    for queries in _query_blocks(rows.where(query_filter), block, k):
-        sent = spark.sparkContext.broadcast(queries)
-
-        def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                ids, column = b.column(0).to_numpy(zero_copy_only=False), b.column(1).to_pylist()
-                for n, places in _stacked(column).items():
-                    if n in sent.value:
-                        stacked = np.array([column[i] for i in places], np.float64)
-                        for hits in sent.value[n].search(ids[places], stacked):
-                            yield pa.RecordBatch.from_arrays(list(map(pa.array, hits)), ["query_id", "vec_id", "score"])
-
-        found = found.unionByName(rows.mapInArrow(search, SCHEMA))
+    rows = quantized(vectors, scale)
+    queries = materialized(rows.where(query_filter).groupBy("vec_id").agg(F.min("v").alias("v")), "queries")
+    size = queries.agg(F.sum(F.size("v"))).first()[0] or 0
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            least = [least_scores(*_read(*r.values()), k).tobytes() for r in b.to_pylist()]
+            columns = [*b.columns, pa.array(least, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["query_size", "query_ids", "queries", "least"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(b.num_rows):
+                query_size, query_ids, wanted, least, *others = (c[i].as_py() for c in b.columns)
+                if query_size == others[0]:
+                    asked = _read(query_size, query_ids, wanted)
+                    hits = search(asked, np.frombuffer(least, np.float64), _read(*others), k)
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, hits)), ["query_id", "vec_id", "score"])
+
+    asked = blocks(queries.repartition(size // numbers + 1), numbers).mapInArrow(
+        bounded, "query_size bigint, query_ids binary, queries binary, least binary"
+    )
+    # Few rows meet here: a row is a whole block.
+    pairs = materialized(asked, "query-blocks").crossJoin(materialized(blocks(rows, numbers), "vector-blocks"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
+    return (
+        pairs.mapInArrow(compare, SCHEMA)
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
     )
 
 
-def _query_blocks(queries: DataFrame, block: int, k: int) -> Iterator[dict[int, Queries]]:
-    rows = []
-
-    def packed() -> dict[int, Queries]:
-        ids = np.array([r["vec_id"] for r in rows], np.int64)
-        return {
-            n: Queries(ids[places], np.array([rows[i]["v"] for i in places], np.float64), k)
-            for n, places in _stacked([r["v"] for r in rows]).items()
-        }
-
-    for row in queries.toLocalIterator():
-        rows.append(row)
-        if len(rows) >= block:
-            yield packed()
-            rows = []
-    if rows:
-        yield packed()
-
-
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all vectors."""
     return top_vectors(read_table(spark, folder, "embeddings"), f"vec_id % {QUERY_EVERY} = 0")

@@ -175,8 +175,26 @@ def test_top_vectors_equal_all_scores(spark):
     for q in range(0, 360, 20):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:20]
         expected |= {(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)}
-    for block in (4096, 7):
-        assert {tuple(r) for r in topk.top_vectors(table, "vec_id % 20 = 0", block=block).collect()} == expected
+    for numbers in (topk.BLOCK_NUMBERS, 7 * 64):
+        assert {tuple(r) for r in topk.top_vectors(table, "vec_id % 20 = 0", numbers=numbers).collect()} == expected
+
+
+def test_top_vectors_without_sending_queries_to_all_tasks(spark):
+    table = spark.createDataFrame([(i, [i / 64, 1.0]) for i in range(90)], "vec_id bigint, embedding array<double>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        got = topk.top_vectors(table, "vec_id = 20", k=3, numbers=8).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [tuple(r) for r in got] == [(20, n + 1, 89 - n, 20 * (89 - n) + 64 * 64) for n in range(3)]
+
+
+def test_top_vectors_of_few_repeated_and_unlike_rows(spark):
+    vectors = [(0, [1.0, 0.0]), (0, [0.5, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [1.0]), (3, [-1.0, 0.0])]
+    table = spark.createDataFrame([(*v, 7) for v in vectors], "vec_id bigint, embedding array<double>, score int")
+    got = topk.top_vectors(table, "vec_id = 0").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 2048), (0, 2, 1, 2048), (0, 3, 3, -2048)]
 
 
 def cheapest_repair(roles):

@@ -6,6 +6,7 @@ import re
 import time
 import zlib
 from collections import defaultdict
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -30,9 +31,13 @@ ODD_TEXTS = {
 }
 
 
+@cache
+def library_tokenizer(name):
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def library_ids(name, text):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return library_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 PLAIN_PATTERNS = {
