@@ -138,28 +138,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, chunk: int =
     # A window is left at most once by each chunk, so none is frequent here.
     across = found.where("window IS NOT NULL").withColumn("n", F.count("*").over(Window.partitionBy("window")))
     spans = found.where("window IS NULL").unionByName(across.where("n > 1").drop("n")).select("doc_id", "start", "end")
-    # Spans in order, each joined to the one before it where they touch.
-    joined = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "end"))),
-        F.lit(None).cast("array<struct<start:bigint,end:bigint>>"),
-        lambda done, s: F.when(done.isNull(), F.array(s))
-        .when(
-            s["start"] <= F.element_at(done, -1)["end"],
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(F.struct(
-                    F.element_at(done, -1)["start"].alias("start"),
-                    F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"),
-                )),
-            ),
-        )
-        .otherwise(F.concat(done, F.array(s))),
+    # A passage begins where no earlier span of its document reaches.
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (reached.isNull() | (F.col("start") > reached)).cast("bigint")
+    passages = (
+        spans.withColumn("begins", begins)
+        .withColumn("passage", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    return spans.groupBy("doc_id").agg(joined.alias("spans")).select(
-        "doc_id",
-        F.size("spans").cast("bigint").alias("n_spans"),
-        F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_words"),
-        "spans",
+    return passages.groupBy("doc_id").agg(
+        F.count("*").alias("n_spans"),
+        F.sum(F.col("end") - F.col("start")).alias("n_words"),
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"),
     )
 
 

@@ -144,6 +144,17 @@ def test_repeats_between_copies_edited_on_both_sides(spark):
     assert span_words(repeats.repeated_passages(documents(spark, texts)).collect()) == expected
 
 
+def test_many_separate_repeats_in_repeated_and_unnamed_rows(spark):
+    # One document quotes 3,000 passages of another, each between words of its own.
+    passages = [prose(10_000 + i, 50) for i in range(3000)]
+    quoting = " ".join(f"own{i} {p}" for i, p in enumerate(passages))
+    rows = [(1, quoting, 5), (2, " ".join(reversed(passages)), 6), (None, quoting, 7), (3, "a few words", 8)]
+    got = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string, start int")).collect()
+    assert {r["doc_id"]: (r["n_spans"], r["n_words"]) for r in got} == {1: (3000, 150_000), 2: (1, 150_000)}
+    quoted = next(r["spans"] for r in got if r["doc_id"] == 1)
+    assert [tuple(s) for s in quoted] == [(51 * i + 1, 51 * i + 51) for i in range(3000)]
+
+
 def test_toxicity_learns_and_keeps_to_the_text(spark):
     # Harmless invented words stand for insults.
     rng, rows, labels = random.Random(6), {}, []
