@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgergraph.operators import clusters as C
+from ledgergraph.plans import explorer
 
 N_MEMBERS, N_QUERIES = 60, 40
 
@@ -39,3 +40,11 @@ def test_large_cluster_is_dealt_out(large_cluster, requests):
     plain = found.join(large_cluster, "component")
     assert sorted(got.select(plain.columns).collect()) == sorted(plain.collect())
     assert got.where("component = 'a000'").select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_numbers_of_one_member_are_stored_together(spark, monkeypatch, large_cluster, requests):
+    monkeypatch.setattr(explorer, "cluster_addresses", lambda *_: large_cluster)
+    monkeypatch.setattr(explorer, "_requests", lambda *_: requests)
+    got = explorer.number_members(spark, "")
+    assert got.where("query_address = 'a007' AND number = substring(address, 2) + 1").count() == N_MEMBERS
+    assert n_stretches(got, "address") == N_MEMBERS
