@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgergraph.operators.clusters import lookup_cluster
+from ledgergraph.operators.clusters import lookup_cluster, queried_components
 from ledgergraph.operators.joins import broadcast_if_small
 from ledgergraph.operators.ledger import explode_inputs, explode_outputs
 from ledgergraph.plans.clustering import cluster_transactions, materialize
@@ -26,9 +26,13 @@ SPEND_SCHEMA = f"txid string, height bigint, {OUTPUT_SCHEMA}"
 
 
 def watched_addresses(requests: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The texts users looked up and all members of their clusters (``address``)."""
+    """The texts users looked up and all members of their clusters (``address``).
+
+    However many addresses of a cluster were looked up, one of them is enough
+    to find all its members."""
     typed = requests.select(F.col("input_addr").alias("address")).where(F.col("address").isNotNull())
-    members = lookup_cluster(clusters, typed, "address").select(F.col("id").alias("address"))
+    one_each = queried_components(clusters, typed, "address").groupBy("component").agg(F.min("query_address").alias("address"))
+    members = lookup_cluster(clusters, one_each, "address").select(F.col("id").alias("address"))
     return typed.unionByName(members).distinct()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgergraph.operators import clusters as C
 from ledgergraph.plans import explorer
+from ledgergraph.streaming import alerts
 
 N_MEMBERS, N_QUERIES = 60, 40
 
@@ -48,3 +49,16 @@ def test_numbers_of_one_member_are_stored_together(spark, monkeypatch, large_clu
     got = explorer.number_members(spark, "")
     assert got.where("query_address = 'a007' AND number = substring(address, 2) + 1").count() == N_MEMBERS
     assert n_stretches(got, "address") == N_MEMBERS
+
+
+def test_watched_members_are_looked_up_once(monkeypatch, large_cluster, requests):
+    looked_up = []
+
+    def lookup(*args):
+        looked_up.append(C.lookup_cluster(*args))
+        return looked_up[-1]
+
+    monkeypatch.setattr(alerts, "lookup_cluster", lookup)
+    got = [r["address"] for r in alerts.watched_addresses(requests, large_cluster).collect()]
+    assert sorted(got) == sorted([f"a{i:03}" for i in range(N_MEMBERS)] + ["b1", "b2", "nobody"])
+    assert looked_up[0].count() == N_MEMBERS + 2
