@@ -10,7 +10,8 @@ kind.  Each halving is one run of connected components over all groups
 together, and the number of halvings is logarithmic.
 
 Groups of at most ``MOST_LINKS`` links are then settled by a task each, with
-plain union-find.  No cluster, however large, has to fit into a task.
+plain union-find.  No cluster, however large, has to fit into a task.  Clusters
+that do are independent of all others and are settled without any halving.
 """
 
 from __future__ import annotations
@@ -163,16 +164,34 @@ def _settled(links: DataFrame, settle: Callable, schema: str, both_ways: bool, m
     links = stored(links.where("src <> dst").select(
         "event", "at", "position", "src", one.alias("src_size"), "dst", one.alias("dst_size")
     ))
+    if links.count() <= most:
+        return links.withColumn("leaf", F.lit(0)).groupBy("leaf").applyInPandas(settle, schema)
+    large, small = _by_size(links, most, stored)
     # One row per height is few enough for one task to number the groups.
     before = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    per_height = links.groupBy("at").agg(F.count(F.lit(1)).alias("n"))
+    per_height = large.groupBy("at").agg(F.count(F.lit(1)).alias("n"))
     leaves = stored(per_height.select(
         F.col("at").alias("height"), F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / most).alias("leaf")
     ))
-    links = stored(links.join(broadcast_if_small(leaves), F.col("at") == F.col("height")).drop("height"))
+    large = stored(large.join(broadcast_if_small(leaves), F.col("at") == F.col("height")).drop("height"))
     for bit in reversed(range(int(leaves.agg(F.max("leaf")).first()[0] or 0).bit_length())):
-        links = stored(_with_others_in_effect(links, bit, both_ways, stored))
-    return links.groupBy("leaf").applyInPandas(settle, schema)
+        large = stored(_with_others_in_effect(large, bit, both_ways, stored))
+    return large.unionByName(small).groupBy("leaf").applyInPandas(settle, schema)
+
+
+def _by_size(links: DataFrame, most: int, stored: Callable) -> tuple[DataFrame, DataFrame]:
+    """The links of clusters too large for one task, and those of all others with
+    the group (``leaf``, below 0) that settles them along with other clusters."""
+    forest = stored(star_forest(links.select("src", "dst")).select("u", "v"))
+    # A cluster's smallest address has no link of its own in the forest.
+    of = stored(attach_per_key(links, "src", forest, "u").withColumn("cluster", F.coalesce("v", "src")).drop("v"))
+    sizes = of.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    # Few clusters can be that large: at most one for every half of a task's links.
+    large = F.broadcast(stored(sizes.where(F.col("n") > most // 2).select("cluster")))
+    small = of.join(large, "cluster", "left_anti")
+    n_groups = 2 * of.count() // most + 1
+    group = -1 - F.pmod(F.xxhash64("cluster"), F.lit(n_groups))
+    return of.join(large, "cluster", "left_semi").drop("cluster"), small.withColumn("leaf", group).drop("cluster")
 
 
 def merges(links: DataFrame, most: int = MOST_LINKS, work_dir: str | None = None) -> DataFrame:
