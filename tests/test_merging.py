@@ -23,3 +23,9 @@ def test_fragile_links_of_small_clusters(small_clusters):
     assert {(r["event"][-1], r["n_parts"], r["largest_part"], r["n_addresses"]) for r in got} == {
         ("0", 2, 3, 4), ("1", 2, 2, 4), ("2", 2, 3, 4)
     }
+
+
+def test_merges_of_small_clusters(small_clusters):
+    got = merging.merges(small_clusters, most=20).collect()
+    assert len(got) == 120
+    assert {(r["event"][-1], r["n_merged"], r["n_addresses"]) for r in got} == {("0", 2, 2), ("1", 2, 3), ("2", 2, 4)}
