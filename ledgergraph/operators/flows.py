@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergraph.operators.clusters import transaction_anchors
-from ledgergraph.operators.joins import attach_per_key
+from ledgergraph.operators.joins import attach_per_key, broadcast_if_small
 from ledgergraph.operators.paths import paths_to_root
 from ledgergraph.session import new_work_dir
 
+#: Transactions reached in one round up to which their earlier distances are looked up by broadcast.
+MOST_REACHED = 100_000
+
 
 def spent_outpoints(inputs: DataFrame) -> DataFrame:
     """The outputs that inputs point to, each once (``txid``, ``n``)."""
@@ -145,7 +148,7 @@ def transaction_hops(
     joins = spark.read.parquet(f"{work_dir}/joins")
 
     sources.select("txid", F.lit(0).cast("bigint").alias("hops")).distinct().write.parquet(f"{work_dir}/reached-0")
-    best = frontier = spark.read.parquet(f"{work_dir}/reached-0")
+    found = frontier = spark.read.parquet(f"{work_dir}/reached-0")
     round_ = 0
     while not frontier.isEmpty():
         round_ += 1
@@ -154,13 +157,17 @@ def transaction_hops(
             .groupBy("txid")
             .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
         )
-        known = best.withColumnRenamed("hops", "known")
+        reached.write.parquet(f"{work_dir}/candidates-{round_}")
+        reached = spark.read.parquet(f"{work_dir}/candidates-{round_}")
+        # Only what is known about these is grouped, not all that was ever reached.
+        known = found.join(broadcast_if_small(reached.select("txid"), MOST_REACHED), "txid", "left_semi")
+        known = known.groupBy("txid").agg(F.min("hops").alias("known"))
         reached.join(known, "txid", "left").where("known IS NULL OR hops < known").select("txid", "hops").write.parquet(
             f"{work_dir}/reached-{round_}"
         )
         frontier = spark.read.parquet(f"{work_dir}/reached-{round_}")
-        rounds = [f"{work_dir}/reached-{r}" for r in range(round_ + 1)]
-        best = spark.read.parquet(*rounds).groupBy("txid").agg(F.min("hops").alias("hops"))
+        found = spark.read.parquet(*[f"{work_dir}/reached-{r}" for r in range(round_ + 1)])
+    best = found.groupBy("txid").agg(F.min("hops").alias("hops"))
     reached = attach_per_key(paths, "root", best, "txid").where(F.col("hops").isNotNull())
     return reached.select(F.col("__id").alias("txid"), (F.col("hops") + F.col("distance")).alias("hops"))
 
@@ -169,7 +176,16 @@ def trace_outputs(
     transactions: DataFrame, inputs: DataFrame, outputs: DataFrame, sources: DataFrame, work_dir: str | None = None
 ) -> DataFrame:
     """Every output that coins of the ``sources`` transactions flowed into,
-    with its distance: 0 for their own outputs, one more per payment."""
+    with its distance: 0 for their own outputs, one more per payment.
+
+    Transactions are numbered once, and who spends from whom is stored by
+    number: the many steps that follow don't carry long txids along."""
+    spark = transactions.sparkSession
+    work_dir = work_dir or new_work_dir(spark, "trace")
+    transactions.select("txid").distinct().withColumn("number", F.monotonically_increasing_id()).write.parquet(
+        f"{work_dir}/numbers"
+    )
+    numbers = spark.read.parquet(f"{work_dir}/numbers")
     spending = inputs.where(F.col("coinbase").isNull()).select("txid", "prev_txid", F.col("prev_n").alias("n"))
     existing = outputs.select(F.col("txid").alias("parent"), "n")
     parents = (
@@ -177,7 +193,14 @@ def trace_outputs(
         .select("txid", "parent")
         .distinct()
     )
-    hops = transaction_hops(transactions, parents, sources, work_dir)
+    child, parent = numbers.withColumnRenamed("number", "child"), numbers.toDF("parent", "number")
+    parents.join(child, "txid").join(parent, "parent").select(
+        F.col("child").alias("txid"), F.col("number").alias("parent")
+    ).write.parquet(f"{work_dir}/parents")
+    numbered = numbers.select(F.col("number").alias("txid"))
+    first = numbers.join(sources.select("txid"), "txid", "left_semi").select(F.col("number").alias("txid"))
+    hops = transaction_hops(numbered, spark.read.parquet(f"{work_dir}/parents"), first, work_dir)
+    hops = numbers.join(hops.withColumnRenamed("txid", "number"), "number").select("txid", "hops")
     return with_spent_flag(outputs.join(hops, "txid"), inputs).select(
         "txid", "n", "address", "value_sat", "hops", "is_spent"
     )

@@ -40,6 +40,15 @@ def test_paths_of_any_length_and_circles(spark):
     ]
 
 
+def test_trace_carries_numbers_instead_of_txids(spark, scratch_dir):
+    tx = payments(spark, ("mix", [], [9, 8]), ("a", [("mix", 0)], [9]), ("b", [("a", 0), ("mix", 1)], [17]))
+    sources = tx.where("txid = 'mix'").select("txid")
+    got = flows.trace_outputs(tx, explode_inputs(tx), explode_outputs(tx), sources, f"{scratch_dir}/trace").collect()
+    assert {(r["txid"], r["n"], r["hops"]) for r in got} == {("mix", 0, 0), ("mix", 1, 0), ("a", 0, 1), ("b", 0, 1)}
+    for table in ("parents", "joins", "reached-1"):
+        assert {kind for _, kind in spark.read.parquet(f"{scratch_dir}/trace/{table}").dtypes} == {"bigint"}
+
+
 def test_hops_take_the_shortest_way_and_start_again_at_a_mixer(spark):
     tx = payments(
         spark, ("cb", [], [9]), ("mix", [("cb", 0)], [3, 3, 3]), ("a", [("mix", 0)], [3]), ("b", [("a", 0)], [3]),
