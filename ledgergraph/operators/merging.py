@@ -12,47 +12,46 @@ together, and the number of halvings is logarithmic.
 Groups of at most ``MOST_LINKS`` links are then settled by a task each, with
 plain union-find.  No cluster, however large, has to fit into a task.  Clusters
 that do are independent of all others and are settled without any halving.
+
+Addresses and events are numbered once.  All steps go by these numbers, which
+take up a small part of the room of the texts, in shuffles and in tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgergraph.operators.graph import star_forest
-from ledgergraph.operators.joins import attach_per_key, broadcast_if_small
+from ledgergraph.operators.joins import MAX_HOT_KEYS, MIN_HOT_ROWS, attach_per_key, broadcast_if_small, split_hot_join
 from ledgergraph.session import new_work_dir
 
 #: Links settled by one task; those of one height always stay together.
-MOST_LINKS = 50_000
+MOST_LINKS = 500_000
 
-MERGES = (
-    "event string, at bigint, position bigint, address string, n_merged bigint, second_size bigint, n_addresses bigint"
-)
-PARTS = "event string, address string, n_parts bigint, largest_part bigint, second_part bigint, n_addresses bigint"
+MERGES = "number bigint, n_merged bigint, second_size bigint, n_addresses bigint"
+PARTS = "number bigint, n_parts bigint, largest_part bigint, second_part bigint, n_addresses bigint"
 
 
 class Forest:
-    """Union-find over addresses with sizes.  Joins can be taken back, newest first."""
+    """Union-find over addresses 0, 1, ... with sizes.  Joins can be taken back, newest first."""
 
-    def __init__(self):
-        self.parent: dict[str, str] = {}
-        self.size: dict[str, int] = {}
-        self.joined: list[str] = []
+    def __init__(self, sizes: list[int]):
+        self.parent = list(range(len(sizes)))
+        self.size = sizes
+        self.joined: list[int] = []
 
-    def root(self, address: str) -> str:
+    def root(self, address: int) -> int:
         while (up := self.parent[address]) != address:
             address = up
         return address
 
-    def add(self, address: str, size: int) -> None:
-        if address not in self.parent:
-            self.parent[address], self.size[address] = address, size
-
-    def join(self, a: str, b: str) -> None:
+    def join(self, a: int, b: int) -> None:
         a, b = sorted((self.root(a), self.root(b)), key=self.size.__getitem__)
         if a != b:
             self.parent[a] = b
@@ -66,90 +65,115 @@ class Forest:
             self.parent[a] = a
 
 
-def _events(links: pd.DataFrame) -> tuple[Forest, list[tuple[tuple, list[tuple[str, str]]]]]:
-    """All addresses, still apart, and each event's links in chain order."""
-    forest, events = Forest(), {}
-    links = links.sort_values(["at", "position", "event"])
-    for at, position, event, src, src_size, dst, dst_size in zip(
-        *(links[c] for c in ("at", "position", "event", "src", "src_size", "dst", "dst_size"))
-    ):
-        forest.add(src, src_size)
-        forest.add(dst, dst_size)
-        events.setdefault((event, at, position), []).append((src, dst))
-    return forest, list(events.items())
+class Events:
+    """The events of one task in chain order, and all their addresses, still apart."""
+
+    def __init__(self, links: pd.DataFrame):
+        links = links.sort_values("number")
+        ends = np.concatenate([links["src"], links["dst"]])
+        _, first, places = np.unique(ends, return_index=True, return_inverse=True)
+        self.forest = Forest(np.concatenate([links["src_size"], links["dst_size"]])[first].tolist())
+        self.src, self.dst = places[: len(links)].tolist(), places[len(links) :].tolist()
+        numbers, starts = np.unique(links["number"], return_index=True)
+        self.numbers, self.starts = numbers.tolist(), [*starts.tolist(), len(links)]
+
+    def join(self, start: int, stop: int) -> None:
+        """Bring the events from ``start`` to ``stop`` into effect."""
+        for i in range(self.starts[start], self.starts[stop]):
+            self.forest.join(self.src[i], self.dst[i])
+
+    def sizes(self, event: int) -> list[int]:
+        """Sizes of the clusters that an event touches, largest first."""
+        own = slice(self.starts[event], self.starts[event + 1])
+        roots = {self.forest.root(a) for ends in (self.src[own], self.dst[own]) for a in ends}
+        return sorted((self.forest.size[r] for r in roots), reverse=True)
 
 
-def _sizes(forest: Forest, links: list[tuple[str, str]]) -> list[int]:
-    """Sizes of the clusters that the links touch, largest first."""
-    return sorted((forest.size[r] for r in {forest.root(a) for link in links for a in link}), reverse=True)
+def _rows(rows: list[tuple], schema: str) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
 
 def _merges(links: pd.DataFrame) -> pd.DataFrame:
-    forest, events = _events(links)
-    rows = []
-    for (event, at, position), own in events:
-        sizes = _sizes(forest, own)
+    events, rows = Events(links), []
+    for k, number in enumerate(events.numbers):
+        sizes = events.sizes(k)
         if len(sizes) > 1:
-            rows.append((event, at, position, own[0][0], len(sizes), sizes[1], sum(sizes)))
-        for link in own:
-            forest.join(*link)
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in MERGES.split(", ")])
+            rows.append((number, len(sizes), sizes[1], sum(sizes)))
+        events.join(k, k + 1)
+    return _rows(rows, MERGES)
 
 
 def _parts(links: pd.DataFrame) -> pd.DataFrame:
-    forest, events = _events(links)
-    rows, waiting = [], [(0, len(events), 0, None)]
+    events = Events(links)
+    rows, waiting = [], [(0, len(events.numbers), 0, (0, 0))]
     while waiting:
         # All events but those from start to stop are in effect once ``apply`` is.
         start, stop, n_joined, apply = waiting.pop()
-        forest.take_back(n_joined)
-        for _, own in events[slice(*apply)] if apply else ():
-            for link in own:
-                forest.join(*link)
+        events.forest.take_back(n_joined)
+        events.join(*apply)
         if stop - start > 1:
-            middle, now = (start + stop) // 2, len(forest.joined)
+            middle, now = (start + stop) // 2, len(events.forest.joined)
             waiting += [(start, middle, now, (middle, stop)), (middle, stop, now, (start, middle))]
         elif stop > start:
-            (event, *_), own = events[start]
-            sizes = _sizes(forest, own)
+            sizes = events.sizes(start)
             if len(sizes) > 1:
-                rows.append((event, own[0][0], len(sizes), sizes[0], sizes[1], sum(sizes)))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in PARTS.split(", ")])
+                rows.append((events.numbers[start], len(sizes), sizes[0], sizes[1], sum(sizes)))
+    return _rows(rows, PARTS)
 
 
-def _of_group(group: Column, address: str) -> Column:
-    return F.concat(F.lpad(group.cast("string"), 10, "0"), F.lit(":"), address)
-
-
-def _with_others_in_effect(links: DataFrame, bit: int, both_ways: bool, stored: Callable) -> DataFrame:
+def _with_others_in_effect(links: DataFrame, bit: int, both_ways: bool, span: int, stored: Callable) -> DataFrame:
     """``links`` once each group's sibling is in effect; unless ``both_ways``, only the
-    earlier sibling is.  Links within one cluster are gone then."""
-    group = F.shiftright("leaf", bit)
+    earlier sibling is.  Links within one cluster are gone then.  Addresses are
+    numbered below ``span``, so that a group and an address make one number."""
+    group = F.shiftright("leaf", bit).cast("bigint")
     later = group % 2 == 1
+
+    def of_group(group: Column, address: str) -> Column:
+        return group * F.lit(span) + F.col(address)
+
     acting = links if both_ways else links.where(~later)
-    sibling = group.bitwiseXOR(F.lit(1))
+    sibling = group.bitwiseXOR(F.lit(1).cast("bigint"))
     acting = stored(acting.select(
-        _of_group(sibling, "src").alias("src"), "src_size", _of_group(sibling, "dst").alias("dst"), "dst_size"
+        of_group(sibling, "src").alias("src"), "src_size", of_group(sibling, "dst").alias("dst"), "dst_size"
     ))
     ends = acting.select(F.col("src").alias("id"), F.col("src_size").alias("size")).unionByName(
         acting.select(F.col("dst").alias("id"), F.col("dst_size").alias("size"))
     ).distinct()
-    members = ends.join(star_forest(acting), F.col("id") == F.col("u"), "left").select(
+    members = ends.join(star_forest(acting).hint("merge"), F.col("id") == F.col("u"), "left").select(
         "id", F.coalesce("v", "id").alias("component"), "size"
     )
     members = stored(members)
     totals = members.groupBy(F.col("component").alias("of")).agg(F.sum("size").alias("total"))
-    address = F.substring("component", 12, 1 << 30)  # without the group in front of it
-    labels = stored(attach_per_key(members, "component", totals, "of").select("id", address.alias("label"), "total"))
+    label = (F.col("component") % F.lit(span)).alias("label")
+    labels = stored(attach_per_key(members, "component", totals, "of").select("id", label, "total"))
     seen = links if both_ways else links.where(later)
     for side in ("src", "dst"):
-        seen = stored(attach_per_key(seen.withColumn("key", _of_group(group, side)), "key", labels, "id").withColumns({
+        seen = stored(attach_per_key(seen.withColumn("key", of_group(group, side)), "key", labels, "id").withColumns({
             side: F.coalesce("label", side), f"{side}_size": F.coalesce("total", f"{side}_size"),
         }).drop("key", "label", "total"))
     seen = seen.where("src <> dst")
     return seen if both_ways else seen.unionByName(links.where(~later))
 
 
+def _numbered(events: DataFrame, stored: Callable) -> tuple[DataFrame, int]:
+    """The links of ``events`` with a number instead of each address, and the end of these numbers."""
+    links = events.select("number", "at", F.explode("links").alias("link")).select("number", "at", "link.*")
+    names = stored(links.select(F.explode(F.array("src", "dst")).alias("name")).groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_ends")
+    ).withColumn("row", F.monotonically_increasing_id()))
+    # Spark numbers the rows of each partition from a far higher start; dealt in turn they stay small.
+    part, row = F.shiftright("row", 33), F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+    n_parts, n_rows = (int(n or 0) + 1 for n in names.agg(F.max(part), F.max(row)).first())
+    n_links = links.count()
+    hot = max(MIN_HOT_ROWS, math.ceil(2 * n_links / MAX_HOT_KEYS))
+    one = F.lit(1).cast("bigint")
+    for side in ("src", "dst"):
+        number = names.select("name", "n_ends", (row * n_parts + part).alias("address"))
+        links = split_hot_join(links, side, number, "name", "n_ends", hot if n_links > hot else None)
+        links = links.withColumn(side, F.col("address")).withColumn(f"{side}_size", one).drop("address")
+    return stored(links), n_parts * n_rows
+
+
 def _settled(links: DataFrame, settle: Callable, schema: str, both_ways: bool, most: int, work_dir: str | None) -> DataFrame:
     spark = links.sparkSession
     work_dir = work_dir or new_work_dir(spark, "merging")
@@ -160,12 +184,21 @@ def _settled(links: DataFrame, settle: Callable, schema: str, both_ways: bool, m
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    one = F.lit(1).cast("bigint")
-    links = stored(links.where("src <> dst").select(
-        "event", "at", "position", "src", one.alias("src_size"), "dst", one.alias("dst_size")
-    ))
+    events = links.where("src <> dst").groupBy("event", "at", "position").agg(
+        F.collect_list(F.struct("src", "dst")).alias("links")
+    )
+    # Sorted first, events are numbered in chain order.
+    events = stored(events.orderBy("at", "position", "event").withColumn("number", F.monotonically_increasing_id()))
+    numbered, span = _numbered(events, stored)
+    found = _grouped(numbered, both_ways, most, span, stored).groupBy("leaf").applyInPandas(settle, schema)
+    told = events.select("number", "event", "at", "position", F.col("links")[0]["src"].alias("address"))
+    return told.join(found.hint("merge"), "number").drop("number")
+
+
+def _grouped(links: DataFrame, both_ways: bool, most: int, span: int, stored: Callable) -> DataFrame:
+    """``links`` in groups (``leaf``) that a task each can settle."""
     if links.count() <= most:
-        return links.withColumn("leaf", F.lit(0)).groupBy("leaf").applyInPandas(settle, schema)
+        return links.withColumn("leaf", F.lit(0))
     large, small = _by_size(links, most, stored)
     # One row per height is few enough for one task to number the groups.
     before = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
@@ -175,8 +208,8 @@ def _settled(links: DataFrame, settle: Callable, schema: str, both_ways: bool, m
     ))
     large = stored(large.join(broadcast_if_small(leaves), F.col("at") == F.col("height")).drop("height"))
     for bit in reversed(range(int(leaves.agg(F.max("leaf")).first()[0] or 0).bit_length())):
-        large = stored(_with_others_in_effect(large, bit, both_ways, stored))
-    return large.unionByName(small).groupBy("leaf").applyInPandas(settle, schema)
+        large = stored(_with_others_in_effect(large, bit, both_ways, span, stored))
+    return large.unionByName(small)
 
 
 def _by_size(links: DataFrame, most: int, stored: Callable) -> tuple[DataFrame, DataFrame]:
