@@ -44,7 +44,8 @@ def cluster_growth(links: DataFrame, ends: list[int], work_dir: str | None = Non
     links = spark.read.parquet(f"{work_dir}/links")
     born = links.groupBy(F.col("src").alias("id")).agg(F.min("since").alias("at"))
     none, one = (F.lit(n).cast("bigint") for n in (0, 1))
-    single = F.concat_ws(" ", "src", "dst").alias("event")
+    # Each link is an event of its own; within a height their order doesn't matter.
+    single = F.monotonically_increasing_id().cast("string").alias("event")
     in_order = links.select(single, F.col("since").alias("at"), none.alias("position"), "src", "dst")
     joined = merges(in_order, work_dir=f"{work_dir}/merges")
     changes = born.select("at", one.alias("new"), none.alias("fewer"), one.alias("largest")).unionByName(

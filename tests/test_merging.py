@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgergraph.operators import merging
+from ledgergraph.operators.joins import attach_per_key
 
 
 def not_halved(*_):
@@ -41,3 +42,11 @@ def test_a_cluster_of_60000_links_fits_into_a_task(spark, monkeypatch):
     )
     got = merging.merges(chain)
     assert got.where("n_merged = 2 AND second_size = 1 AND n_addresses = at + 2").count() == got.count() == 60_000
+
+
+def test_values_per_key_do_not_pass_through_the_driver(spark):
+    rows = spark.range(100).select((F.col("id") % 7).alias("key"))
+    values = spark.range(7).select(F.col("id").alias("of"), F.col("id").alias("value"))
+    got = attach_per_key(rows, "key", values, "of")
+    assert got.where("key = value").count() == 100
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
